@@ -15,8 +15,8 @@ back. With them
 * longest-path labels (generation numbers) are max-plus doubling over the
   same tables.
 
-Every loop materializes its state with ``checkpoint()`` into the session's
-shared checkpoint folder, which cuts the lineage and survives lost executors.
+Every loop writes its state as a table in the session's shared checkpoint
+folder and reads it back, which cuts the lineage and survives lost executors.
 
 A graph is *scoped*: with ``scope=("repo_id",)`` each repository's commits
 form their own graph (a parent without a row in that repository is a leaf);
@@ -25,6 +25,7 @@ with ``scope=()`` commits are matched by id alone.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -34,9 +35,15 @@ from treeline.session import checkpoint_root
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the checkpoint folder and continue from the copy."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write ``df`` as a table in the shared checkpoint folder and continue from it.
+
+    Reading the written table back cuts the lineage of iterative jobs, so a
+    lost executor recomputes at most one step, and each step is computed once.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark).rstrip('/')}/steps/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 class CommitGraph:
