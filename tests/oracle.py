@@ -10,11 +10,16 @@ import duckdb
 
 TABLES = ("repositories", "commits", "file_changes", "blobs", "ref_updates", "index_entries", "merge_requests")
 PLANS = os.path.join(os.path.dirname(os.path.dirname(__file__)), "treeline", "plans")
+STREAMING = os.path.join(os.path.dirname(os.path.dirname(__file__)), "treeline", "streaming")
 
 
 def plan_sql(name: str) -> str:
-    with open(os.path.join(PLANS, f"{name}.sql")) as f:
-        return f.read()
+    for folder in (PLANS, STREAMING):
+        path = os.path.join(folder, f"{name}.sql")
+        if os.path.exists(path):
+            with open(path) as f:
+                return f.read()
+    raise FileNotFoundError(name)
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
