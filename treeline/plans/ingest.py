@@ -120,7 +120,8 @@ def upsert_commit_batch(spark: SparkSession, table: str, batch: DataFrame, initi
     """
     current = read_latest(spark, table)
     if current is None:
-        start = (initial if initial is not None else batch.limit(0)).select(*UPSERT_COLUMNS).dropDuplicates(COMMIT_KEY)
+        empty = spark.createDataFrame([], batch.select(*UPSERT_COLUMNS).schema)
+        start = (initial if initial is not None else empty).select(*UPSERT_COLUMNS).dropDuplicates(COMMIT_KEY)
         current = spark.read.parquet(write_version(start, table))
     changes = batch.select(*UPSERT_COLUMNS).dropDuplicates(COMMIT_KEY).withColumn("_op", F.lit("update"))
     merged = apply_changes(current.select(*UPSERT_COLUMNS), changes, COMMIT_KEY)
