@@ -171,3 +171,21 @@ def commit_size_quantiles(spark: SparkSession, root: str, accuracy: int = 10000)
     return per_commit.groupBy("repo_id").agg(F.count(F.lit(1)).alias("n"), q.alias("q")).select(
         "repo_id", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99")
     )
+
+
+# A (repository, path) pair is a heavy hitter when it holds at least this share of all changes.
+HEAVY_HITTER_SHARE = 0.0005
+
+
+def heavy_hitter_paths(spark: SparkSession, root: str, share: float = HEAVY_HITTER_SHARE) -> DataFrame:
+    """(repository, path) pairs changed in at least ``share`` of all distinct change rows.
+
+    Counting is exact: the per-pair count is a partial aggregation that
+    combines on the map side, so it costs one shuffle of (pair, count) rows
+    however hot a pair is, and the reported count has no error at all.
+    Only the total row count, a single number, reaches the driver.
+    """
+    changes = Tables(spark, root).distinct_file_changes("repo_id", "path").cache()
+    total = changes.count()
+    counts = changes.groupBy("repo_id", "path").agg(F.count(F.lit(1)).alias("approx_count"))
+    return counts.filter(F.col("approx_count") >= F.lit(share * total))
