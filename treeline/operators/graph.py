@@ -34,6 +34,11 @@ from pyspark.sql import functions as F
 from treeline.session import checkpoint_root
 
 
+def empty_like(df: DataFrame) -> DataFrame:
+    """A DataFrame with the schema of ``df`` and no rows."""
+    return df.sparkSession.createDataFrame([], df.schema)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` as a table in the shared checkpoint folder and continue from it.
 
@@ -171,7 +176,7 @@ class CommitGraph:
         known_nodes = self.nodes.select(*self.key)
         frontier = materialize(starts.join(known_nodes, self.key, "left_semi"))
         unknown_starts = starts.join(known_nodes, self.key, "left_anti")
-        visited = frontier.limit(0)
+        visited = empty_like(frontier)
         while not frontier.isEmpty():
             found = self._chain_closure(frontier, visited, qid)
             visited = materialize(visited.unionByName(found))
@@ -202,7 +207,7 @@ class CommitGraph:
         frontier = materialize(starts.join(known_nodes, self.key, "left_semi"))
         unknown_starts = starts.join(known_nodes, self.key, "left_anti")
         visited = materialize(exclude.select(*ids))
-        gained = frontier.limit(0)
+        gained = empty_like(frontier)
         while not frontier.isEmpty():
             found = self._chain_closure(frontier, visited, qid)
             visited = materialize(visited.unionByName(found))
