@@ -186,7 +186,18 @@ def release_tree_diff(spark: SparkSession, root: str) -> DataFrame:
 
 def file_history(spark: SparkSession, root: str) -> DataFrame:
     """Commits on the default branch's first-parent line that changed each head file, following renames."""
-    t = Tables(spark, root)
+    return file_versions(Tables(spark, root)).select(
+        "repo_id", "head_path", "commit_id", "path_at_commit", "change_type", "committed_at"
+    )
+
+
+def file_versions(t: Tables) -> DataFrame:
+    """The changes behind each head file along the first-parent line, with ``dist`` from the head.
+
+    One row per (repo_id, head_path, commit) that changed the file under
+    its name at that commit (``path_at_commit``), back to the commit that
+    added it; ``dist`` orders them (0 = the head commit).
+    """
     commits = t.distinct_commits("parent_ids", "committed_at")
     heads = default_branch_heads(t.repositories, t.distinct_events()).select(
         "repo_id", F.col("head_commit_id").alias("commit_id")
@@ -211,7 +222,7 @@ def file_history(spark: SparkSession, root: str) -> DataFrame:
             F.min(F.struct("dist", "change_type", "old_path")).alias("s")
         )
         hit = cand.join(stop, ["repo_id", "head_path"], "left").filter(F.col("s").isNull() | (F.col("dist") <= F.col("s.dist")))
-        step = hit.select("repo_id", "head_path", "commit_id", F.col("name").alias("path_at_commit"), "change_type")
+        step = hit.select("repo_id", "head_path", "commit_id", F.col("name").alias("path_at_commit"), "change_type", "dist")
         listed = step if listed is None else listed.unionByName(step)
         listed = materialize(listed)
         state = materialize(
@@ -220,5 +231,5 @@ def file_history(spark: SparkSession, root: str) -> DataFrame:
             )
         )
     return listed.join(commits.select("repo_id", "commit_id", "committed_at"), ["repo_id", "commit_id"], "left").select(
-        "repo_id", "head_path", "commit_id", "path_at_commit", "change_type", "committed_at"
+        "repo_id", "head_path", "commit_id", "path_at_commit", "change_type", "committed_at", "dist"
     )
