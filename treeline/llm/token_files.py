@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from treeline.llm.steps import StepTables
 
 #: Words whose ids a Python worker remembers before it starts afresh.
-WORD_MEMORY = 1_000_000
+WORD_MEMORY = 1_500_000
 
 #: A place where a byte-level pre-tokenizer always cuts: one space between two other characters.
 _CUT = re.compile(r"(?<=\S) (?=\S)")
@@ -42,6 +42,7 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         [self.line_break] = self.tokenizer.encode("\n", add_special_tokens=False).ids
+        self.marks = dict(zip(".,", self._encode([".", ","])))
         self.first: dict[str, bytes] = {}
         self.later: dict[str, bytes] = {}
 
@@ -50,7 +51,14 @@ class WordEncoder:
         return [np.array(x.ids, "<u4").tobytes() for x in found]
 
     def _learn(self, known: dict[str, bytes], lead: str, words: set[str]) -> None:
-        """Encode new words in one call, a line each: a line break between other characters is one id."""
+        """Encode new words in one call, a line each: a line break between other characters is one id.
+
+        A point or comma after a letter is a piece of its own, so such a word shares the ids of the word without it.
+        """
+        marked = [w for w in words if w[-1:] in self.marks and w[-2:-1].isalpha() and w not in known]
+        if marked:
+            self._learn(known, lead, {w[:-1] for w in marked})
+            known.update((w, known[w[:-1]] + self.marks[w[-1]]) for w in marked)
         lines = [w for w in words if w not in known and w and not w[0].isspace() and "\n" not in w]
         if lines:
             ids = np.array(self.tokenizer.encode_batch_fast(["\n".join([lead + w for w in lines])], add_special_tokens=False)[0].ids, "<u4")
