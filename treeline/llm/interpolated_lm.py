@@ -44,10 +44,10 @@ TRAIN, TUNE, TEST = 0, 1, 2
 
 
 def pair_keys(before: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """64-bit keys of word pairs from the keys of their words."""
+    """56-bit keys of word pairs from the keys of their words; the low byte is zero, which packs well."""
     x = (before * np.uint64(0xBF58476D1CE4E5B9)) ^ (words + np.uint64(0x94D049BB133111EB))
     x = (x ^ (x >> np.uint64(31))) * np.uint64(0xD6E8FEB86659FD93)
-    return x ^ (x >> np.uint64(32))
+    return (x ^ (x >> np.uint64(32))) & np.uint64(0xFFFFFFFFFFFFFF00)
 
 
 def pack(numbers: np.ndarray) -> bytes:
