@@ -18,7 +18,7 @@ MODE_EXECUTABLE = "100755"
 MODE_SYMLINK = "120000"
 MODE_SUBMODULE = "160000"
 
-OID_PATTERN = "^[0-9a-f]{40}$"
+OID_PATTERN = r"\A[0-9a-f]{40}\z"
 
 
 def col(c: str | Column) -> Column:
@@ -80,5 +80,5 @@ def content_lines(content: str | Column, strip_cr: bool = False) -> Column:
     parts = F.split(col(content), "\n", -1)
     trimmed = F.when(F.element_at(parts, -1) == "", F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
     if strip_cr:
-        trimmed = F.transform(trimmed, lambda x: F.regexp_replace(x, "\r$", ""))
+        trimmed = F.transform(trimmed, lambda x: F.regexp_replace(x, r"\r\z", ""))
     return trimmed

@@ -21,10 +21,10 @@ def branch_staleness(spark: SparkSession, root: str, idle_days: int = 90) -> Dat
     """Live branches with their last push, whole idle days up to the data's end, and a stale flag."""
     t = Tables(spark, root)
     events = t.distinct_events()
-    # The data's end is one scalar over all events.
-    data_end = events.agg(F.max("pushed_at")).first()[0]
+    data_end = events.agg(F.max("pushed_at")).scalar()
     branches = live_refs(events, HEADS_PREFIX)
-    idle = F.floor(F.timestamp_diff("SECOND", F.col("pushed_at"), F.lit(data_end)) / 86400).cast("long")
+    # Times carry no zone, so days are taken from their difference, which no session setting shifts.
+    idle = F.extract(F.lit("DAY"), data_end - F.col("pushed_at")).cast("long")
     return branches.select(
         "repo_id", "ref_name", F.col("pushed_at").alias("last_pushed_at"), idle.alias("idle_days_now")
     ).withColumn("stale", F.col("idle_days_now") >= idle_days)

@@ -133,7 +133,7 @@ def link_and_submodule_report(spark: SparkSession, root: str) -> DataFrame:
     tree = materialize(default_head_trees(t).select("repo_id", "path", "blob_id", "mode"))
     special = tree.filter(F.col("mode").isin(MODE_SYMLINK, MODE_SUBMODULE))
     links = special.filter(F.col("mode") == MODE_SYMLINK).join(blob_contents(t), "blob_id", "left")
-    target = F.regexp_replace(F.col("content"), "\n$", "")
+    target = F.regexp_replace(F.col("content"), r"\n\z", "")
     links = links.select("repo_id", "path", F.lit("symlink").alias("kind"), target.alias("target"))
     links = links.withColumn(
         "resolved", F.when(F.col("target").isNull(), F.lit(None).cast("string")).otherwise(_resolve_link(F.regexp_extract(F.col("path"), r"^(.*)/[^/]*$", 1), F.col("target")))

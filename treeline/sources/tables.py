@@ -10,6 +10,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _TS = T.TimestampNTZType()
@@ -169,9 +170,7 @@ class Tables:
         return df.dropDuplicates(["commit_id", "path"])
 
     def distinct_events(self) -> DataFrame:
-        """One push event per event_id.
-
-        A redelivered event repeats every column but ``received_at``, so any
-        copy stands for the event; jobs about arrival use ``ref_updates``.
-        """
-        return self.ref_updates.dropDuplicates(["event_id"])
+        """The first delivery of each push event; ties go to the smallest other fields, as in the stream jobs."""
+        fields = ["received_at", "pushed_at", "repo_id", "ref_name", "new_commit_id", "old_commit_id", "pusher"]
+        first = self.ref_updates.groupBy("event_id").agg(F.min(F.struct(*fields)).alias("first"))
+        return first.select("event_id", "first.*")

@@ -13,11 +13,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from treeline.functions.columns import ZERO_OID
 from treeline.operators.ordered import session_starts
 from treeline.session import run_folder
+from treeline.sources.store import write_version
 from treeline.sources.tables import SCHEMAS, table_path
 from treeline.streaming.updates import read_update_log, run_update_stream
 
@@ -70,7 +70,9 @@ def ref_heads_from_events(events: DataFrame) -> DataFrame:
 
 
 def run_ref_heads(spark: SparkSession, source: str, work: str) -> DataFrame:
-    return ref_heads_from_events(run_event_state(spark, source, work))
+    """Bring the state up to date and write the current ref table, ``ref_heads`` in ``work``."""
+    heads = ref_heads_from_events(run_event_state(spark, source, work))
+    return spark.read.schema(heads.schema).parquet(write_version(heads, f"{work}/ref_heads"))
 
 
 def ref_heads_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
@@ -81,9 +83,9 @@ def ref_heads_stream(spark: SparkSession, root: str, work: str | None = None) ->
 
 # ---------------------------------------------------------------- push rates
 def push_rates_from_events(events: DataFrame) -> DataFrame:
-    return events.groupBy(
-        "repo_id", F.date_trunc("hour", F.col("pushed_at")).cast(T.TimestampNTZType()).alias("window_start")
-    ).agg(
+    # Cut off minutes and seconds as stored; truncating would pass through the session's time zone.
+    past_hour = F.make_dt_interval(mins=F.minute("pushed_at"), secs=F.extract(F.lit("SECOND"), "pushed_at"))
+    return events.groupBy("repo_id", (F.col("pushed_at") - past_hour).alias("window_start")).agg(
         F.count(F.lit(1)).alias("n_events"),
         F.countDistinct("ref_name").alias("n_refs"),
         F.countDistinct(F.lower(F.trim(F.col("pusher")))).alias("n_pushers"),
@@ -92,7 +94,9 @@ def push_rates_from_events(events: DataFrame) -> DataFrame:
 
 
 def run_push_rates(spark: SparkSession, source: str, work: str) -> DataFrame:
-    return push_rates_from_events(run_event_state(spark, source, work))
+    """Bring the state up to date and write the window table, ``push_rates`` in ``work``."""
+    rates = push_rates_from_events(run_event_state(spark, source, work))
+    return spark.read.schema(rates.schema).parquet(write_version(rates, f"{work}/push_rates"))
 
 
 def push_rate_windows(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
