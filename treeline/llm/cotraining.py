@@ -100,9 +100,10 @@ class Content:
     @staticmethod
     def _evidence(docs: Sequence[np.ndarray], y: np.ndarray) -> np.ndarray:
         """How much a word raises the log odds of its documents, drawn to none for rare words."""
-        slots = np.concatenate([*docs, np.zeros(0, np.int32)])
-        of = np.repeat(y, [len(d) for d in docs])
-        yes, every = np.bincount(slots, of, SLOTS), np.bincount(slots, minlength=SLOTS)
+        yes, every = np.zeros(SLOTS, np.float32), np.zeros(SLOTS, np.float32)
+        for doc, label in zip(docs, y):
+            every[doc] += 1
+            yes[doc] += label
         share = min(max(y.mean() if len(y) else 0.5, 0.01), 0.99)
         prior = 3.0
         return (np.log((yes + prior * share) / (every - yes + prior * (1 - share))) - np.log(share / (1 - share))).astype(np.float32)
