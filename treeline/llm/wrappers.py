@@ -318,8 +318,9 @@ def extract_articles(pages: DataFrame) -> DataFrame:
 
     def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            text = [read_article(html, article) for html, article in zip(frame["html"], frame["article"])]
-            yield frame[["page_id", "url"]].assign(text=text)
+            if len(frame):
+                text = [read_article(html, article) for html, article in zip(frame["html"], frame["article"])]
+                yield frame[["page_id", "url"]].assign(text=text)
 
     return (
         pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), _host(F.col("url")).alias("host"))
