@@ -9,6 +9,7 @@ has seen combines the two into one calibrated probability.
 
 from __future__ import annotations
 
+import pickle
 import string
 from collections.abc import Iterator, Sequence
 
@@ -175,7 +176,7 @@ def _prepared(docs: DataFrame) -> DataFrame:
     )
 
 
-def fit_sample(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> pd.DataFrame:
+def fit_sample(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> DataFrame:
     """Views and labels of about ``rows`` labelled documents and as many unlabelled ones, chosen by a hash of the id."""
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
     labels = labels.select("doc_id", "quality", "toxic", F.lit(True).alias("labelled"))
@@ -196,10 +197,17 @@ def fit_sample(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> pd.D
         .select("doc_id", "text", "source", "lang", "n_chars", F.col("quality").cast("double"), F.col("toxic").cast("double"))
     )
     kind = docs.schema["doc_id"].dataType.simpleString()
-    sample = chosen.mapInPandas(
+    return chosen.mapInPandas(
         views, f"doc_id {kind}, content array<int>, metadata array<double>, quality double, toxic double"
-    ).toPandas()
-    return sample.sort_values("doc_id", ignore_index=True)
+    )
+
+
+def fit_models(sample: pd.DataFrame) -> tuple[CoTrained, CoTrained]:
+    """Classifiers of poor and of toxic documents from the rows of ``fit_sample``."""
+    sample = sample.sort_values("doc_id", ignore_index=True)
+    content, metadata = list(sample["content"]), np.array(sample["metadata"].tolist()).reshape(-1, 56)
+    poor, toxic = 1 - sample["quality"].to_numpy(float), sample["toxic"].to_numpy(float)
+    return CoTrained(content, metadata, poor), CoTrained(content, metadata, toxic)
 
 
 def classify_documents(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> DataFrame:
@@ -215,17 +223,14 @@ def classify_documents(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_R
 
     Result: doc_id, quality and toxicity (probabilities), kept.
     """
-    sample = fit_sample(docs, labels, fit_rows)
-    content, metadata = list(sample["content"]), np.array(sample["metadata"].tolist()).reshape(-1, 56)
-    models = docs.sparkSession.sparkContext.broadcast(
-        (
-            CoTrained(content, metadata, 1 - sample["quality"].to_numpy(float)),
-            CoTrained(content, metadata, sample["toxic"].to_numpy(float)),
-        )
-    )
+    # The sample has a bounded size, so one task can fit on it; only the models come back.
+    fit = lambda sample: pd.DataFrame({"models": [pickle.dumps(fit_models(sample))]})
+    fitted = fit_sample(docs, labels, fit_rows).groupBy().applyInPandas(fit, "models binary").first()
+    unfitted = (CoTrained([], np.zeros((0, 56)), np.zeros(0)),) * 2
+    models = docs.sparkSession.sparkContext.broadcast(bytes(fitted["models"]) if fitted else pickle.dumps(unfitted))
 
     def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        poor, toxic = models.value
+        poor, toxic = pickle.loads(models.value)
         for frame in frames:
             views = _views(frame)
             out = pd.DataFrame({"doc_id": frame["doc_id"], "quality": 1 - poor.probability(*views), "toxicity": toxic.probability(*views)})

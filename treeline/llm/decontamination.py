@@ -181,7 +181,8 @@ def _search(docs: DataFrame, ids: list, keys: list, seeds: list[Seeds], least: f
                 for doc_id, text in zip(frame["doc_id"], frame["text"])
                 for item, first, end, similarity in passages(word_keys(text), keys, seeds, least)
             ]
-            yield pd.DataFrame(rows, columns=["doc_id", "item_id", "first_word", "end_word", "similarity"])
+            if rows:
+                yield pd.DataFrame(rows, columns=["doc_id", "item_id", "first_word", "end_word", "similarity"])
 
     return docs.mapInPandas(search, schema)
 

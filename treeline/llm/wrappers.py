@@ -276,13 +276,9 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
             for host, html in zip(frame["host"], frame["html"]):
                 page = folded(parse(html))
                 found[host] = merge(found[host], page) if host in found else page
-        yield pd.DataFrame(
-            {
-                "host": list(found),
-                "part": TaskContext.get().partitionId() % 256,
-                "wrapper": [json.dumps(w.dump()) for w in found.values()],
-            }
-        )
+        if found:
+            wrappers = [json.dumps(w.dump()) for w in found.values()]
+            yield pd.DataFrame({"host": list(found), "part": TaskContext.get().partitionId() % 256, "wrapper": wrappers})
 
     def join(rows: pd.DataFrame) -> pd.DataFrame:
         first, *others = (Node.load(json.loads(x)) for x in rows["wrapper"].sort_values())
