@@ -105,10 +105,8 @@ def trigram_query(pattern: str) -> list[list[frozenset[str]]]:
 
 def trigram_index(docs: DataFrame, trigrams: Sequence[str]) -> DataFrame:
     """Postings of the given trigrams: one row (trigram, doc_id) for each document that holds one in any case."""
-    wanted = F.array(*map(F.lit, trigrams)) if trigrams else F.array().cast("array<string>")
-    found = docs.select("doc_id", F.lower("text").alias("text")).select(
-        "doc_id", F.filter(wanted, lambda t: F.contains(F.col("text"), t)).alias("found")
-    )
+    held = [F.when(F.contains("text", F.lit(t)), F.lit(t)) for t in trigrams] or [F.lit(None).cast("string")]
+    found = docs.select("doc_id", F.lower("text").alias("text")).select("doc_id", F.array_compact(F.array(*held)).alias("found"))
     return found.select(F.explode("found").alias("trigram"), "doc_id")
 
 
