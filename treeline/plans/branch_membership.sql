@@ -1,5 +1,5 @@
 -- Commits reachable from every live ref head, by recursive walk over all parents.
-WITH RECURSIVE ev AS (SELECT DISTINCT ON (event_id) * FROM ref_updates),
+WITH RECURSIVE ev AS (SELECT DISTINCT ON (event_id) * FROM ref_updates ORDER BY event_id, received_at, pushed_at, repo_id, ref_name, new_commit_id, old_commit_id, pusher),
 r AS (SELECT *, row_number() OVER (PARTITION BY repo_id, ref_name ORDER BY pushed_at DESC, event_id DESC) AS rn FROM ev),
 live AS (SELECT repo_id, ref_name, new_commit_id AS head FROM r WHERE rn = 1 AND new_commit_id <> repeat('0', 40)),
 c AS (SELECT DISTINCT repo_id, commit_id, parent_ids FROM commits),

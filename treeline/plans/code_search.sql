@@ -1,5 +1,5 @@
 -- Lines with the word TODO in default branch head files.
-WITH RECURSIVE ev AS (SELECT DISTINCT ON (event_id) * FROM ref_updates),
+WITH RECURSIVE ev AS (SELECT DISTINCT ON (event_id) * FROM ref_updates ORDER BY event_id, received_at, pushed_at, repo_id, ref_name, new_commit_id, old_commit_id, pusher),
 r AS (SELECT *, row_number() OVER (PARTITION BY repo_id, ref_name ORDER BY pushed_at DESC, event_id DESC) AS rn FROM ev),
 heads AS (
   SELECT p.repo_id, r.new_commit_id AS commit_id FROM repositories p JOIN r ON r.repo_id = p.repo_id

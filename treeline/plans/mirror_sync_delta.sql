@@ -1,5 +1,5 @@
 -- Upstream commits reachable from its live refs that a fork lacks.
-WITH RECURSIVE ev AS (SELECT DISTINCT ON (event_id) * FROM ref_updates),
+WITH RECURSIVE ev AS (SELECT DISTINCT ON (event_id) * FROM ref_updates ORDER BY event_id, received_at, pushed_at, repo_id, ref_name, new_commit_id, old_commit_id, pusher),
 r AS (SELECT *, row_number() OVER (PARTITION BY repo_id, ref_name ORDER BY pushed_at DESC, event_id DESC) AS rn FROM ev),
 f AS (SELECT a.repo_id AS fork_repo_id, a.forked_from AS upstream_repo_id FROM repositories a JOIN repositories b ON b.repo_id = a.forked_from),
 live AS (SELECT repo_id, new_commit_id AS head FROM r WHERE rn = 1 AND new_commit_id <> repeat('0', 40)

@@ -1,5 +1,5 @@
 -- Open requests whose target commit is not the target branch head.
-WITH RECURSIVE ev AS (SELECT DISTINCT ON (event_id) * FROM ref_updates),
+WITH RECURSIVE ev AS (SELECT DISTINCT ON (event_id) * FROM ref_updates ORDER BY event_id, received_at, pushed_at, repo_id, ref_name, new_commit_id, old_commit_id, pusher),
 r AS (SELECT *, row_number() OVER (PARTITION BY repo_id, ref_name ORDER BY pushed_at DESC, event_id DESC) AS rn FROM ev),
 o AS (
   SELECT m.mr_id, m.repo_id, m.target_commit_id,

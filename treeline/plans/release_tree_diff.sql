@@ -1,5 +1,5 @@
 -- Path-level differences between consecutive release tag trees.
-WITH RECURSIVE ev AS (SELECT DISTINCT ON (event_id) * FROM ref_updates),
+WITH RECURSIVE ev AS (SELECT DISTINCT ON (event_id) * FROM ref_updates ORDER BY event_id, received_at, pushed_at, repo_id, ref_name, new_commit_id, old_commit_id, pusher),
 tg AS (
   SELECT repo_id, ref_name AS tag, new_commit_id AS tc,
          row_number() OVER (PARTITION BY repo_id ORDER BY pushed_at, ref_name, event_id) AS k

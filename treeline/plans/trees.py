@@ -60,7 +60,7 @@ def ref_head_trees(spark: SparkSession, root: str, out: str | None = None) -> Da
 def tree_at_time(spark: SparkSession, root: str, at: str = "2024-01-01 00:00:00") -> DataFrame:
     """Each repository's default branch tree as it was at ``at`` (by push time)."""
     t = Tables(spark, root)
-    events = t.ref_updates.filter(F.col("pushed_at") <= F.lit(at).cast("timestamp_ntz")).dropDuplicates(["event_id"])
+    events = t.distinct_events().filter(F.col("pushed_at") <= F.lit(at).cast("timestamp_ntz"))
     known = t.commits_by_id().select(F.col("commit_id").alias("head_commit_id"))
     heads = (
         default_branch_heads(t.repositories, events)
