@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from treeline.functions.columns import ZERO_OID
 from treeline.operators.graph import CommitGraph
+from treeline.operators.mainline import MainLine
 from treeline.operators.ordered import previous_in_group
 from treeline.operators.refs import HEADS_PREFIX, default_branch_heads, latest_ref_events, live_refs, release_tags
 from treeline.sources.tables import Tables
@@ -17,6 +18,12 @@ def repo_graph(t: Tables) -> CommitGraph:
     return CommitGraph(t.distinct_commits("parent_ids"), scope=("repo_id",))
 
 
+def main_line(t: Tables) -> MainLine:
+    """Each repository's commits, measured against its default branch."""
+    heads = default_branch_heads(t.repositories, t.distinct_events())
+    return MainLine(t.distinct_commits("parent_ids"), heads.select("repo_id", F.col("head_commit_id").alias("commit_id")))
+
+
 def branch_staleness(spark: SparkSession, root: str, idle_days: int = 90) -> DataFrame:
     """Live branches with their last push, whole idle days up to the data's end, and a stale flag."""
     t = Tables(spark, root)
@@ -65,42 +72,31 @@ def unreachable_commits(spark: SparkSession, root: str) -> DataFrame:
 def forced_pushes(spark: SparkSession, root: str) -> DataFrame:
     """Branch pushes whose new head does not contain the old one, with the number of commits dropped."""
     t = Tables(spark, root)
-    g = repo_graph(t)
     moves = t.distinct_events().filter(
         F.col("ref_name").startswith(HEADS_PREFIX) & (F.col("old_commit_id") != ZERO_OID) & (F.col("new_commit_id") != ZERO_OID)
     ).select("event_id", "repo_id", "ref_name", "old_commit_id", "new_commit_id", "pushed_at")
-    kept = g.ancestors(moves.select("event_id", "repo_id", F.col("new_commit_id").alias("commit_id")), qid=["event_id"])
-    forced = moves.join(
-        kept.withColumnRenamed("commit_id", "old_commit_id"), ["event_id", "repo_id", "old_commit_id"], "left_anti"
-    )
-    dropped = g.ancestors_excluding(
-        forced.select("event_id", "repo_id", F.col("old_commit_id").alias("commit_id")),
-        kept.join(forced.select("event_id"), "event_id", "left_semi"),
-        qid=["event_id"],
-    ).groupBy("event_id").agg(F.count(F.lit(1)).alias("dropped_commits"))
-    return forced.join(dropped, "event_id", "left").select(
+    pairs = moves.select("event_id", "repo_id", F.col("old_commit_id").alias("first_id"), F.col("new_commit_id").alias("second_id"))
+    # The new head holds the old one exactly if it holds all that the old one reaches.
+    dropped = main_line(t).count_differences(pairs, qid=["event_id"]).filter(F.col("first_only") > 0)
+    return moves.join(dropped, ["event_id", "repo_id"]).select(
         "event_id",
         "repo_id",
         "ref_name",
         "old_commit_id",
         "new_commit_id",
         "pushed_at",
-        F.coalesce("dropped_commits", F.lit(0)).cast("long").alias("dropped_commits"),
+        F.col("first_only").cast("long").alias("dropped_commits"),
     )
 
 
 def release_commits(spark: SparkSession, root: str) -> DataFrame:
     """Commits each release tag adds over the previous release tag of the repository."""
     t = Tables(spark, root)
-    g = repo_graph(t)
     tags = release_tags(t.distinct_events())
-    previous = g.ancestors(
-        tags.filter(F.col("prev_commit_id").isNotNull()).select("tag_order", "repo_id", F.col("prev_commit_id").alias("commit_id")),
-        qid=["tag_order"],
-    )
-    added = g.ancestors_excluding(
-        tags.select("tag_order", "repo_id", F.col("tag_commit_id").alias("commit_id")), previous, qid=["tag_order"]
+    pairs = tags.select(
+        "tag_order", "repo_id", F.col("tag_commit_id").alias("first_id"), F.col("prev_commit_id").alias("second_id")
     )
+    added = main_line(t).only_in_first(pairs, qid=["tag_order"])
     named = added.join(tags.select("repo_id", "tag_order", "tag"), ["repo_id", "tag_order"])
     times = t.distinct_commits("committed_at").select("repo_id", "commit_id", "committed_at")
     return (
@@ -139,14 +135,14 @@ def target_heads(t: Tables, requests: DataFrame) -> DataFrame:
 def outdated_merge_requests(spark: SparkSession, root: str) -> DataFrame:
     """Open merge requests whose target commit is no longer the target branch head."""
     t = Tables(spark, root)
-    g = repo_graph(t)
     mrs = target_heads(t, t.merge_requests.filter(F.col("state") == "open")).withColumn(
         "outdated", F.col("target_head_id").isNull() | (F.col("target_head_id") != F.col("target_commit_id"))
     )
     moved = mrs.filter(F.col("outdated") & F.col("target_head_id").isNotNull())
-    old = g.ancestors(moved.select("mr_id", "repo_id", F.col("target_commit_id").alias("commit_id")), qid=["mr_id"])
-    new = g.ancestors_excluding(moved.select("mr_id", "repo_id", F.col("target_head_id").alias("commit_id")), old, qid=["mr_id"])
-    counts = new.groupBy("mr_id").agg(F.count(F.lit(1)).alias("n"))
+    pairs = moved.select(
+        "mr_id", "repo_id", F.col("target_head_id").alias("first_id"), F.col("target_commit_id").alias("second_id")
+    )
+    counts = main_line(t).count_differences(pairs, qid=["mr_id"]).groupBy("mr_id").agg(F.sum("first_only").alias("n"))
     return mrs.join(counts, "mr_id", "left").select(
         "mr_id",
         "repo_id",
