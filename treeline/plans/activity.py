@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from treeline.functions.columns import author_identity, parent_count, strip_ws
+from treeline.operators.graph import materialize
 from treeline.sources.tables import Tables
 
 
@@ -60,19 +61,48 @@ def file_churn_top(spark: SparkSession, root: str, top: int = 10) -> DataFrame:
 def co_change_pairs(spark: SparkSession, root: str, min_commits: int = 3) -> DataFrame:
     """Pairs of paths of a repository changed together in at least ``min_commits`` commits.
 
-    A pair can only reach the threshold when both paths are changed in that
-    many commits, so paths changed fewer times are dropped before pairs are
-    formed; pairs are then counted per commit with partial aggregation.
+    A pair can only reach the threshold when both paths are changed in that many
+    commits, so paths changed fewer times are dropped first. The smallest commit of
+    such a pair is not among the ``min_commits - 1`` largest of either path. So
+    pairs are formed without each path's largest commits, which keeps out a
+    repository's first commit and other mass changes, and the pairs found are then
+    looked up in those.
     """
     t = Tables(spark, root)
     changes = _non_merge_changes(t, "repo_id").select("repo_id", "commit_id", "path").distinct()
     path_counts = changes.groupBy("repo_id", "path").agg(F.count(F.lit(1)).alias("n_path"))
-    frequent = changes.join(path_counts.filter(F.col("n_path") >= min_commits), ["repo_id", "path"])
-    a = frequent.select("repo_id", "commit_id", F.col("path").alias("path_a"), F.col("n_path").alias("n_a"))
-    b = frequent.select("repo_id", "commit_id", F.col("path").alias("path_b"), F.col("n_path").alias("n_b"))
-    pairs = a.join(b, ["repo_id", "commit_id"]).filter(F.col("path_a") < F.col("path_b"))
-    counted = pairs.groupBy("repo_id", "path_a", "path_b").agg(
-        F.count(F.lit(1)).alias("n_commits"), F.first("n_a").alias("n_a"), F.first("n_b").alias("n_b")
+    frequent = materialize(changes.join(path_counts.filter(F.col("n_path") >= min_commits), ["repo_id", "path"]))
+    change = ["repo_id", "commit_id", "path"]
+    sizes = frequent.groupBy("repo_id", "commit_id").agg(F.count(F.lit(1)).alias("size"))
+    by_size = Window.partitionBy("repo_id", "path").orderBy(F.desc("size"), "commit_id")
+    largest = materialize(
+        frequent.join(sizes, ["repo_id", "commit_id"])
+        .withColumn("place", F.row_number().over(by_size))
+        .filter(F.col("place") < min_commits)
+        .select(*change)
+    )
+    others = materialize(frequent.join(largest, change, "left_anti"))
+
+    pair = ["repo_id", "path_a", "path_b"]
+    a = others.select("repo_id", "commit_id", F.col("path").alias("path_a"), F.col("n_path").alias("n_a"))
+    b = others.select("repo_id", "commit_id", F.col("path").alias("path_b"), F.col("n_path").alias("n_b"))
+    found = materialize(
+        a.join(b, ["repo_id", "commit_id"])
+        .filter(F.col("path_a") < F.col("path_b"))
+        .groupBy(*pair)
+        .agg(F.count(F.lit(1)).alias("n"), F.first("n_a").alias("n_a"), F.first("n_b").alias("n_b"))
+    )
+
+    def together(path: str, other: str, rest: DataFrame) -> DataFrame:
+        """The pairs found, once for each of the largest commits of ``path`` in which ``rest`` has the other path."""
+        commits = largest.withColumnRenamed("path", path)
+        return found.select(*pair).join(commits, ["repo_id", path]).join(
+            rest.select("repo_id", "commit_id", F.col("path").alias(other)), ["repo_id", "commit_id", other], "left_semi"
+        ).select(*pair)
+
+    more = together("path_a", "path_b", frequent).unionByName(together("path_b", "path_a", others))
+    counted = found.join(more.groupBy(*pair).agg(F.count(F.lit(1)).alias("more")), pair, "left").withColumn(
+        "n_commits", F.col("n") + F.coalesce("more", F.lit(0))
     )
     return counted.filter(F.col("n_commits") >= min_commits).select(
         "repo_id",
@@ -185,7 +215,7 @@ def heavy_hitter_paths(spark: SparkSession, root: str, share: float = HEAVY_HITT
     however hot a pair is, and the reported count has no error at all.
     Only the total row count, a single number, reaches the driver.
     """
-    changes = Tables(spark, root).distinct_file_changes("repo_id", "path").cache()
-    total = changes.count()
-    counts = changes.groupBy("repo_id", "path").agg(F.count(F.lit(1)).alias("approx_count"))
+    changes = Tables(spark, root).distinct_file_changes("repo_id", "path")
+    counts = materialize(changes.groupBy("repo_id", "path").agg(F.count(F.lit(1)).alias("approx_count")))
+    total = counts.agg(F.sum("approx_count")).first()[0] or 0
     return counts.filter(F.col("approx_count") >= F.lit(share * total))
