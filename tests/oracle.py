@@ -8,7 +8,7 @@ from datetime import date, datetime
 
 import duckdb
 
-TABLES = ("repositories", "commits", "file_changes", "blobs", "ref_updates", "index_entries", "merge_requests")
+TABLES = ("repositories", "commits", "file_changes", "blobs", "ref_updates", "index_entries", "merge_requests", "orders")
 PLANS = os.path.join(os.path.dirname(os.path.dirname(__file__)), "treeline", "plans")
 STREAMING = os.path.join(os.path.dirname(os.path.dirname(__file__)), "treeline", "streaming")
 

@@ -119,10 +119,10 @@ def verify_blob_objects(spark: SparkSession, root: str, out: str | None = None)
     """
     t = Tables(spark, root)
     out = out or run_folder(spark, "verify_blob_objects")
-    status = blob_status(t.blobs).cache()
-    write_version(status.filter(F.col("status") == "corrupt"), f"{out}/quarantine")
-    write_version(status.filter(F.col("status") != "corrupt"), f"{out}/verified")
-    return status.select("repo_id", "blob_id", "byte_size", "computed_size", "status")
+    status = blob_status(t.blobs)
+    bad = write_version(status.filter(F.col("status") == "corrupt"), f"{out}/quarantine")
+    good = write_version(status.filter(F.col("status") != "corrupt"), f"{out}/verified")
+    return spark.read.parquet(bad, good).select("repo_id", "blob_id", "byte_size", "computed_size", "status")
 
 
 def object_integrity_report(spark: SparkSession, root: str) -> DataFrame:

@@ -14,9 +14,11 @@ from treeline.functions.columns import (
     MODE_FILE,
     MODE_SUBMODULE,
     MODE_SYMLINK,
+    blob_object_id,
     content_lines,
     path_extension,
 )
+from treeline.operators.directories import directory_ids
 from treeline.operators.graph import CommitGraph, materialize
 from treeline.operators.refs import HEADS_PREFIX, default_branch_heads, live_refs, release_tags
 from treeline.operators.trees import TreeBuilder, file_touches
@@ -109,6 +111,52 @@ def code_search(spark: SparkSession, root: str, pattern: str = DEFAULT_SEARCH) -
     )
 
 
+@F.pandas_udf(T.StringType())
+def nfc(texts: pd.Series) -> pd.Series:
+    """Unicode NFC normalization."""
+    return texts.map(lambda s: None if s is None else unicodedata.normalize("NFC", s))
+
+
+# A maximal run of letters, marks, decimal digits and underscores.
+WORD = r"[\p{L}\p{M}\p{Nd}_]+"
+
+
+def code_search_index(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """For every word, the files at default branch heads that contain it, with its lines and number of hits.
+
+    Letter case and the way accents are composed don't matter. Each distinct
+    content is split into words once, however many repositories hold it. The
+    index is written in order of words, so that a lookup reads few row groups;
+    a very common word spreads over several files.
+    """
+    t = Tables(spark, root)
+    files = materialize(default_head_trees(t).filter(F.col("mode").isin(MODE_FILE, MODE_EXECUTABLE)).select("repo_id", "path", "blob_id"))
+    texts = t.blobs.filter(~F.col("is_binary") & (F.col("blob_id") == blob_object_id("content"))).select("blob_id", "content")
+    texts = texts.join(files.select("blob_id"), "blob_id", "left_semi").dropDuplicates(["blob_id"])
+    # Only texts with characters beyond ASCII can change, so only they go through Python.
+    composed = F.coalesce(nfc(F.when(F.col("content").rlike(r"[^\x00-\x7F]"), F.col("content"))), F.col("content"))
+    lines = texts.select("blob_id", F.posexplode(content_lines(composed)).alias("pos", "line"))
+    words = lines.select("blob_id", (F.col("pos") + 1).alias("line_no"), F.explode(F.regexp_extract_all("line", F.lit(WORD), 0)).alias("word"))
+    hits = words.groupBy("blob_id", F.lower("word").alias("word")).agg(
+        F.array_sort(F.collect_set("line_no")).alias("line_nos"), F.count(F.lit(1)).alias("n_hits")
+    )
+    index = files.join(hits, "blob_id").select("word", "repo_id", "path", "line_nos", "n_hits")
+    ordered = index.repartitionByRange("word", "repo_id", "path").sortWithinPartitions("word", "repo_id", "path")
+    return spark.read.parquet(write_version(ordered, f"{out or run_folder(spark, 'code_search_index')}/index"))
+
+
+def directory_objects(spark: SparkSession, root: str) -> DataFrame:
+    """Content-addressed id of every directory at each default branch head.
+
+    Equal ids mean equal directories, so copies are found across repositories
+    without comparing files. Heads that several repositories share are worked off once.
+    """
+    t = Tables(spark, root)
+    heads = default_branch_heads(t.repositories, t.distinct_events()).select("repo_id", F.col("head_commit_id").alias("tree_commit_id"))
+    trees = tree_builder(t).trees(heads.select(F.col("tree_commit_id").alias("commit_id")))
+    return heads.join(directory_ids(trees, ["tree_commit_id"]), "tree_commit_id").select("repo_id", "directory", "tree_id", "n_entries")
+
+
 def _resolve_link(directory: F.Column, target: F.Column) -> F.Column:
     """Join a link target to its directory, dropping '.', '' and resolving '..'; null when it leaves the root."""
     joined = F.when(directory == "", target).otherwise(F.concat(directory, F.lit("/"), target))
