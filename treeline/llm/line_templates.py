@@ -24,8 +24,12 @@ from treeline.llm.steps import StepTables
 LEADING_WORDS = 3
 #: Share of places with equal words among lines of one template.
 SIMILARITY = 0.8
-#: Shorter lines are left alone.
-LEAST_WORDS = 3
+#: Lines with fewer words are of one template only if all their words are equal.
+LEAST_SIMILAR = 5
+#: A line with fewer words and characters than these is brief: two documents may share it by chance.
+BRIEF_WORDS, BRIEF_CHARS = 3, 12
+#: Documents that may share a brief line by chance.
+CHANCE_DOCS = 2
 #: Documents whose lines a task collapses before sending them on.
 COLLAPSED_DOCS = 20_000
 #: Bytes of text whose lines are sorted into templates together, about.
@@ -34,33 +38,33 @@ GROUP_BYTES = 16_000_000
 _DIGIT = re.compile(r"\d")
 
 
-def line_key(line: str) -> int:
-    """Spark's ``xxhash64`` of a line."""
-    return int.from_bytes(xxhash.xxh64_digest(line.encode(), 42), signed=True)
+def masked(line: str) -> str:
+    """A line with single spaces and ``0`` for every word with digits, which is variable."""
+    words = line.split()
+    if _DIGIT.search(line):
+        words = ["0" if not w.isalpha() and _DIGIT.search(w) else w for w in words]
+    return " ".join(words)
 
 
-def template_words(line: str) -> list[str]:
-    """The words of a line; words with digits are variable."""
-    return ["*" if _DIGIT.search(w) else w for w in line.split()]
+def is_brief(line: str) -> bool:
+    """Whether two documents may share a masked line by chance."""
+    return len(line) < BRIEF_CHARS and line.count(" ") < BRIEF_WORDS - 1
 
 
-def leaf_of(words: list[str]) -> tuple:
-    """Where the tree puts a line."""
-    return (len(words), *words[:LEADING_WORDS])
+def assign_templates(lines: list[str], leaves: list[int]) -> np.ndarray:
+    """For each masked line, the place in ``lines`` of the first line of its template.
 
-
-def assign_templates(lines: list[str]) -> np.ndarray:
-    """For each line, the place in ``lines`` of the first line of its template."""
-    leaves: dict[tuple, list[int]] = {}
-    words = [template_words(x) for x in lines]
-    for i, w in enumerate(words):
-        leaves.setdefault(leaf_of(w), []).append(i)
+    Lines of one leaf have equally many words.
+    """
+    members: dict[int, list[int]] = {}
+    for i, leaf in enumerate(leaves):
+        members.setdefault(leaf, []).append(i)
     template = np.arange(len(lines))
-    for leaf in leaves.values():
+    for leaf in members.values():
         if len(leaf) == 1:
             continue
-        numbers: dict[str, int] = {}
-        places = np.array([[numbers.setdefault(w, len(numbers)) for w in words[i]] for i in leaf], np.int32)
+        numbers: dict[str, int] = {"0": 0}
+        places = np.array([[numbers.setdefault(w, len(numbers)) for w in lines[i].split(" ")] for i in leaf], np.int32)
         free = np.arange(len(leaf))
         while len(free):
             like = (places[free] == places[free[0]]).mean(axis=1) >= SIMILARITY
@@ -69,56 +73,90 @@ def assign_templates(lines: list[str]) -> np.ndarray:
     return template
 
 
-def recurring_lines(docs: DataFrame) -> DataFrame:
-    """Lines whose template more than one document uses: line (its key), keeper (the smallest doc_id that uses it).
+def line_places(docs: DataFrame) -> DataFrame:
+    """Every line that is not blank: id (its document), body (key of the text), at, line (key of the masked line), brief."""
+    kind = docs.schema["doc_id"].dataType.simpleString()
 
-    ``docs`` has doc_id (not null) and text (not null).
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            doc, at, keys, brief = [], [], [], []
+            for i, text in enumerate(batch.column(2).to_pylist()):
+                for place, line in enumerate(map(masked, text.split("\n"))):
+                    if line:
+                        doc.append(i)
+                        at.append(place)
+                        keys.append(xxhash.xxh64_intdigest(line.encode(), 42))
+                        brief.append(is_brief(line))
+            doc = pa.array(doc, pa.int64())
+            keys = np.array(keys, np.uint64).view(np.int64)
+            columns = [batch.column(0).take(doc), batch.column(1).take(doc), pa.array(at, pa.int32()), pa.array(keys), pa.array(brief, pa.bool_())]
+            yield pa.RecordBatch.from_arrays(columns, names=["id", "body", "at", "line", "brief"])
+
+    rows = docs.select("doc_id", F.xxhash64("text").alias("body"), "text")
+    return rows.mapInArrow(places, f"id {kind}, body long, at int, line long, brief boolean")
+
+
+def recurring_lines(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """Lines whose template several documents use: line (key of the masked line), keeper (the smallest doc_id that uses it).
+
+    ``docs`` has doc_id (not null) and text (not null), ``places`` its ``line_places``.
     """
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    groups = 1 + size // GROUP_BYTES
+    steps = StepTables(docs.sparkSession, "line-leaves")
     kind = docs.schema["doc_id"].dataType.simpleString()
+    brief = places.filter("brief").groupBy("line").agg(F.min("id").alias("keeper"), F.countDistinct("id").alias("n"))
+    found = brief.filter(F.col("n") > CHANCE_DOCS).select("line", "keeper")
 
     def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, len(batch), COLLAPSED_DOCS):
-                rows = batch.slice(at, COLLAPSED_DOCS)
+            for start in range(0, len(batch), COLLAPSED_DOCS):
+                rows = batch.slice(start, COLLAPSED_DOCS)
                 users: dict[str, tuple] = {}
                 for doc_id, text in zip(rows.column(0).to_pylist(), rows.column(1).to_pylist()):
-                    for line in set(text.split("\n")):
+                    for line in set(map(masked, text.split("\n"))):
                         first, last = users.get(line, (doc_id, doc_id))
                         users[line] = (min(first, doc_id), max(last, doc_id))
-                found = []
-                for line, (first, last) in users.items():
-                    words = template_words(line)
-                    if len(words) >= LEAST_WORDS:
-                        found.append((xxhash.xxh32_intdigest(repr(leaf_of(words))) % groups, line, first, last))
-                columns = list(zip(*found)) or [[], [], [], []]
-                types = [pa.int64(), pa.string(), batch.schema.field(0).type, batch.schema.field(0).type]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(columns, types)], names=["leaves", "line", "first", "last"]
-                )
+                found = [(line, *ids) for line, ids in users.items() if line and not is_brief(line)]
+                columns = list(zip(*found)) or [[], [], []]
+                types = [pa.string(), batch.schema.field(0).type, batch.schema.field(0).type]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["line", "first", "last"])
+
+    # Lines that are used once and too short to resemble others are done with.
+    words = F.split("line", " ")
+    others = docs.select("doc_id", "text").mapInArrow(collapse, f"line string, first {kind}, last {kind}")
+    others = others.groupBy("line").agg(F.min("first").alias("first"), F.max("last").alias("last")).withColumn("n_words", F.size(words))
+    others = others.filter((F.col("n_words") >= LEAST_SIMILAR) | (F.col("first") != F.col("last")))
+    leaf = F.xxhash64("n_words", F.slice(words, 1, LEADING_WORDS))
+    others = steps.write(others.withColumn("leaf", leaf), "lines")
+    found = found.union(others.filter("first != last").select(F.xxhash64("line"), "first"))
+
+    others = others.filter(F.col("n_words") >= LEAST_SIMILAR)
+    leaves = others.groupBy("leaf").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.octet_length("line")).alias("bytes"), F.min("first").alias("least"), F.max("last").alias("most")
+    )
+    leaves = steps.write(leaves.filter("n > 1 and least != most").select("leaf", "bytes"), "leaves")
+    groups = 1 + (leaves.agg(F.sum("bytes")).first()[0] or 0) // GROUP_BYTES
 
     def templates(rows: pd.DataFrame) -> pd.DataFrame:
-        lines = rows.groupby("line", sort=True).agg(first=("first", "min"), last=("last", "max")).reset_index()
-        template = lines.groupby(assign_templates(lines["line"].tolist()))
+        rows = rows.sort_values("line", ignore_index=True)
+        template = rows.groupby(assign_templates(rows["line"].tolist(), rows["leaf"].tolist()))
         keeper, last = template["first"].transform("min"), template["last"].transform("max")
-        lines = lines.assign(keeper=keeper)[keeper != last]
-        return pd.DataFrame({"line": [line_key(x) for x in lines["line"]], "keeper": lines["keeper"]})
+        return pd.DataFrame({"line": rows["key"], "keeper": keeper})[keeper != last]
 
-    return (
-        docs.select("doc_id", "text")
-        .mapInArrow(collapse, f"leaves long, line string, first {kind}, last {kind}")
-        .groupBy("leaves")
+    similar = (
+        others.join(leaves.select("leaf"), "leaf")
+        .select("leaf", "line", F.xxhash64("line").alias("key"), "first", "last", F.pmod("leaf", F.lit(groups)).alias("part"))
+        .groupBy("part")
         .applyInPandas(templates, f"line long, keeper {kind}")
     )
+    return found.union(similar).groupBy("line").agg(F.min("keeper").alias("keeper"))
 
 
 def drop_recurring_lines(docs: DataFrame) -> DataFrame:
     """Drop the lines of each whole document whose template an earlier document uses.
 
     The document with the smallest doc_id among a template's users keeps its
-    lines, so text that exists only in copies is not lost. Lines under three words
-    stay.
+    lines, so text that exists only in copies is not lost. Blank lines stay, and so
+    do lines of a word or two that no more than two documents share.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. A null text
     counts as empty. Documents without an id don't count as users, but their lines
@@ -130,11 +168,10 @@ def drop_recurring_lines(docs: DataFrame) -> DataFrame:
     """
     steps = StepTables(docs.sparkSession, "line-templates")
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    recurring = steps.write(recurring_lines(docs.filter(F.col("doc_id").isNotNull())), "recurring")
-    # A text that repeats under one id has the same lines, so the pair names the row's lines.
-    lines = docs.select(
-        F.col("doc_id").alias("id"), F.xxhash64("text").alias("body"), F.posexplode(F.split("text", "\n", -1)).alias("at", "said")
-    ).select("id", "body", "at", F.xxhash64("said").alias("line"))
+    # A text that repeats under one id has the same lines, so the pair of id and body names the row's lines.
+    lines = steps.write(line_places(docs), "places")
+    recurring = recurring_lines(docs.filter(F.col("doc_id").isNotNull()), lines.filter(F.col("id").isNotNull()))
+    recurring = steps.write(recurring, "recurring")
     dropped = F.when(~F.col("id").eqNullSafe(F.col("keeper")), F.col("at"))
     marks = lines.join(recurring, "line").groupBy("id", "body").agg(
         F.collect_set("at").alias("recurring"), F.collect_set(dropped).alias("dropped")
