@@ -22,7 +22,7 @@ from treeline.llm.steps import StepTables
 
 #: Leading words that the tree branches on.
 LEADING_WORDS = 3
-#: Share of places with equal words among lines of one template.
+#: Share of places with equal words among lines of one template; places where both have numbers don't count.
 SIMILARITY = 0.8
 #: Lines with fewer words are of one template only if all their words are equal.
 LEAST_SIMILAR = 5
@@ -39,10 +39,15 @@ _DIGIT = re.compile(r"\d")
 
 
 def masked(line: str) -> str:
-    """A line with single spaces and ``0`` for every word with digits, which is variable."""
+    """A line with single spaces and ``0`` for every word with digits, which is variable.
+
+    A line without other words keeps its numbers, since they are all it says.
+    """
     words = line.split()
     if _DIGIT.search(line):
-        words = ["0" if not w.isalpha() and _DIGIT.search(w) else w for w in words]
+        constant = ["0" if not w.isalpha() and _DIGIT.search(w) else w for w in words]
+        if any(w != "0" for w in constant):
+            words = constant
     return " ".join(words)
 
 
@@ -67,7 +72,8 @@ def assign_templates(lines: list[str], leaves: list[int]) -> np.ndarray:
         places = np.array([[numbers.setdefault(w, len(numbers)) for w in lines[i].split(" ")] for i in leaf], np.int32)
         free = np.arange(len(leaf))
         while len(free):
-            like = (places[free] == places[free[0]]).mean(axis=1) >= SIMILARITY
+            constant = (places[free] > 0) | (places[free[0]] > 0)
+            like = (constant & (places[free] == places[free[0]])).sum(axis=1) >= SIMILARITY * np.maximum(1, constant.sum(axis=1))
             template[np.array(leaf)[free[like]]] = leaf[free[0]]
             free = free[~like]
     return template
