@@ -34,6 +34,8 @@ CHANCE_DOCS = 2
 COLLAPSED_DOCS = 20_000
 #: Bytes of text whose lines are sorted into templates together, about.
 GROUP_BYTES = 16_000_000
+#: Larger leaves are divided by further words.
+LEAF_BYTES = 4_000_000
 
 _DIGIT = re.compile(r"\d")
 
@@ -102,6 +104,23 @@ def line_places(docs: DataFrame) -> DataFrame:
     return rows.mapInArrow(places, f"id {kind}, body long, at int, line long, brief boolean")
 
 
+def divide_leaves(lines: DataFrame, large: DataFrame) -> DataFrame:
+    """Divide the leaves in ``large`` such that similar lines still meet.
+
+    Similar lines of n words differ in at most n / 5 places. The words that the
+    leaf doesn't fix yet are dealt to one hand more than that, so similar lines
+    agree in all words of some hand. A line goes to one new leaf per hand.
+
+    ``lines`` has leaf, n_words and rest (the words that the leaf doesn't fix).
+    """
+    hands = F.floor(F.col("n_words") * (1 - SIMILARITY) + 1e-9).cast("int") + 1
+    lines = lines.join(large.select("leaf"), "leaf").withColumn("hands", hands)
+    lines = lines.withColumn("hand", F.explode(F.sequence(F.lit(0), F.col("hands") - 1)))
+    dealt = F.filter("rest", lambda word, at: at % F.col("hands") == F.col("hand"))
+    left = F.filter("rest", lambda word, at: at % F.col("hands") != F.col("hand"))
+    return lines.withColumns({"leaf": F.xxhash64("leaf", "hand", dealt), "rest": left}).drop("hands", "hand")
+
+
 def recurring_lines(docs: DataFrame, places: DataFrame) -> DataFrame:
     """Lines whose template several documents use: line (key of the masked line), keeper (the smallest doc_id that uses it).
 
@@ -135,12 +154,24 @@ def recurring_lines(docs: DataFrame, places: DataFrame) -> DataFrame:
     others = steps.write(others.withColumn("leaf", leaf), "lines")
     found = found.union(others.filter("first != last").select(F.xxhash64("line"), "first"))
 
-    others = others.filter(F.col("n_words") >= LEAST_SIMILAR)
-    leaves = others.groupBy("leaf").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(F.octet_length("line")).alias("bytes"), F.min("first").alias("least"), F.max("last").alias("most")
-    )
-    leaves = steps.write(leaves.filter("n > 1 and least != most").select("leaf", "bytes"), "leaves")
-    groups = 1 + (leaves.agg(F.sum("bytes")).first()[0] or 0) // GROUP_BYTES
+    rest = F.slice(words, LEADING_WORDS + 1, F.greatest(F.col("n_words"), F.lit(1)))
+    todo = others.filter(F.col("n_words") >= LEAST_SIMILAR).withColumn("rest", rest)
+    similar, level = [], 0
+    while todo is not None:
+        # A leaf that can't be divided has fewer open words than similar lines may differ in.
+        leaves = todo.groupBy("leaf").agg(
+            F.count(F.lit(1)).alias("n"), F.sum(F.octet_length("line")).alias("bytes"), F.min("first").alias("least"), F.max("last").alias("most"),
+            F.max(F.size("rest") > F.col("n_words") * (1 - SIMILARITY)).alias("open"),
+        )
+        leaves = steps.write(leaves.filter("n > 1 and least != most"), f"leaves-{level}")
+        is_large = F.col("open") & (F.col("bytes") > LEAF_BYTES)
+        sizes = leaves.agg(F.sum(F.when(~is_large, F.col("bytes"))), F.max(is_large)).first()
+        groups = 1 + (sizes[0] or 0) // GROUP_BYTES
+        part = F.pmod("leaf", F.lit(groups)).alias("part")
+        small = todo.join(leaves.filter(~is_large).select("leaf"), "leaf")
+        similar.append(small.select("leaf", "line", F.xxhash64("line").alias("key"), "first", "last", part))
+        level += 1
+        todo = steps.write(divide_leaves(todo, leaves.filter(is_large)), f"divided-{level}") if sizes[1] else None
 
     def templates(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("line", ignore_index=True)
@@ -148,13 +179,9 @@ def recurring_lines(docs: DataFrame, places: DataFrame) -> DataFrame:
         keeper, last = template["first"].transform("min"), template["last"].transform("max")
         return pd.DataFrame({"line": rows["key"], "keeper": keeper})[keeper != last]
 
-    similar = (
-        others.join(leaves.select("leaf"), "leaf")
-        .select("leaf", "line", F.xxhash64("line").alias("key"), "first", "last", F.pmod("leaf", F.lit(groups)).alias("part"))
-        .groupBy("part")
-        .applyInPandas(templates, f"line long, keeper {kind}")
-    )
-    return found.union(similar).groupBy("line").agg(F.min("keeper").alias("keeper"))
+    for rows in similar:
+        found = found.union(rows.groupBy("part").applyInPandas(templates, f"line long, keeper {kind}"))
+    return found.groupBy("line").agg(F.min("keeper").alias("keeper"))
 
 
 def drop_recurring_lines(docs: DataFrame) -> DataFrame:
