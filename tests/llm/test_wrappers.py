@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from treeline.llm.wrappers import extract_articles, folded, infer_wrappers, merge, parse
+from treeline.llm.wrappers import article_slots, extract_articles, folded, infer_wrappers, merge, parse, read_article
 
 PAGE = """<html><head><title>t</title><script>var a="</p>";</script></head><body><header>Site</header><nav><a>Home</a></nav>
 <div class="cookie-notice">We use cookies</div>{body}<aside>More</aside><form>Mail <input></form><footer>&copy; us</footer></body>"""
@@ -36,3 +36,18 @@ def test_one_wrapper_per_host(spark):
     pages = spark.createDataFrame([(i, f"https://H.example/{i}", f"<article><p>{i}</p></article>") for i in range(40)], "page_id long, url string, html string")
     [row] = infer_wrappers(pages.repartition(7)).collect()
     assert (row.host, row.expression, row.article) == ("h.example", "<page><article><p>#</p></article></page>", ["/article/p"])
+
+
+def _read(html, *others):
+    """The text of a page whose host has ``others`` too."""
+    wrapper = folded(parse(html))
+    for other in others:
+        wrapper = merge(wrapper, folded(parse(other)))
+    return read_article(html, article_slots(wrapper))
+
+
+def test_layout_names_around_the_article_do_not_hide_it():
+    side = "<div class=sidebar><article>Teaser</article></div>"
+    assert _read(f"<div class=content-sidebar-wrap><article><p>The whole story</p></article>{side}</div>") == "The whole story"
+    assert _read(f"<div class='site no-sidebar'><main><p>Story</p></main></div>{side}") == "Story"
+    assert _read("<div class='site no-sidebar'><div class=story><p>One</p><p>Two</p></div></div>") == "One\nTwo"

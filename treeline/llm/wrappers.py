@@ -38,6 +38,8 @@ SKIPPED_NAMES = frozenset(
     "footer menu nav navbar navigation newsletter notice popup promo related share sharing sidebar social sponsor "
     "sponsored subscribe toolbar widget".split()
 )
+#: Those of them that mark comments.
+COMMENT_NAMES = frozenset("comment comments disqus".split())
 #: An open element of a key is closed by a new element of its value.
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
 DEPTH = 60
@@ -206,18 +208,46 @@ def _is_article(path: str) -> bool:
     return any(x.split(".")[0] in ("article", "main") or "main" in x.split(".")[1:] for x in path.split("/"))
 
 
-def _is_skipped(path: str) -> bool:
-    """Whether a slot lies in a part of the page other than the article."""
-    inside = False
+def _is_skipped(path: str, spared: frozenset[str] = frozenset()) -> bool:
+    """Whether a slot lies in a part of the page other than the article. Names of ``spared`` elements don't count."""
+    inside, at = False, ""
     for label in path.split("/"):
+        at = f"{at}/{label}" if label else at
         tag, *names = label.split(".")
         inside |= tag in ("article", "main")
         # A header inside the article holds its title.
-        if tag in SKIPPED or tag == "header" and not inside or tag not in ("body", "article", "main", "html") and SKIPPED_NAMES & set(names):
+        if tag in SKIPPED or tag == "header" and not inside:
+            return True
+        if tag not in ("body", "article", "main", "html") and SKIPPED_NAMES & set(names) and at not in spared:
             return True
     return False
 
 
+def spared_elements(found: list[tuple[str, Node]]) -> frozenset[str]:
+    """Paths of elements that enclose the article, although their names sound like another part of the page.
+
+    Layout names such as ``content-sidebar-wrap`` or ``no-sidebar`` do so. These
+    elements hold the main element or, without one, most of the unlinked text. Comments and
+    teasers may be article elements too, so an article alone is not enough.
+    """
+    total, held, least, mains = 0, {}, {}, False
+    for path, slot in found:
+        labels = path.split("/")[1:]
+        if any(x.split(".")[0] in SKIPPED for x in labels):
+            continue
+        chars = slot.chars - slot.linked
+        total += chars
+        mains |= any(x.split(".")[0] == "main" for x in labels)
+        for i, label in enumerate(labels):
+            names = SKIPPED_NAMES.intersection(label.split(".")[1:])
+            if names:
+                at, below = "/" + "/".join(labels[: i + 1]), {x.split(".")[0] for x in labels[i + 1 :]}
+                held[at] = held.get(at, 0) + chars
+                share = 0 if "main" in below else 0.5 if "article" in below and not names & COMMENT_NAMES else 0.8
+                least[at] = min(share, least.get(at, 1))
+    return frozenset(at for at, chars in held.items() if (least[at] == 0 if mains else chars > least[at] * total))
+
+
 def article_slots(wrapper: Node) -> list[str]:
     """Paths of the slots that hold the article.
 
@@ -225,8 +255,10 @@ def article_slots(wrapper: Node) -> list[str]:
     are those in the deepest element that holds most of the host's unlinked text.
     """
     held: dict[str, list[int]] = {}
-    for path, slot in slots(wrapper):
-        if not _is_skipped(path):
+    found = list(slots(wrapper))
+    spared = spared_elements(found)
+    for path, slot in found:
+        if not _is_skipped(path, spared):
             sums = held.setdefault(path, [0, 0])
             sums[0] += slot.chars
             sums[1] += slot.linked
@@ -248,8 +280,9 @@ def article_slots(wrapper: Node) -> list[str]:
 
 def read_article(html: str, chosen: Iterable[str]) -> str:
     """The text of a page in the chosen slots, a line for each block."""
-    chosen = set(chosen)
     found = list(slots(parse(html)))
+    spared = spared_elements(found)
+    chosen = {*chosen, *(path for path, _ in found if spared and _is_article(path) and not _is_skipped(path, spared))}
     marked = any(_is_article(path) for path, _ in found)
     return "\n".join(slot.text for path, slot in found if path in chosen and _is_article(path) == marked)
 
