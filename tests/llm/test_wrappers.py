@@ -51,3 +51,8 @@ def test_layout_names_around_the_article_do_not_hide_it():
     assert _read(f"<div class=content-sidebar-wrap><article><p>The whole story</p></article>{side}</div>") == "The whole story"
     assert _read(f"<div class='site no-sidebar'><main><p>Story</p></main></div>{side}") == "Story"
     assert _read("<div class='site no-sidebar'><div class=story><p>One</p><p>Two</p></div></div>") == "One\nTwo"
+
+
+def test_comments_in_article_elements_do_not_mark_the_article():
+    comments = "<div id=comments><article>First!</article><article>Second!</article></div>"
+    assert _read(f"<div class=story><p>A story in a plain element</p><p>and its end</p></div>{comments}") == "A story in a plain element\nand its end"

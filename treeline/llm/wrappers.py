@@ -282,9 +282,11 @@ def read_article(html: str, chosen: Iterable[str]) -> str:
     """The text of a page in the chosen slots, a line for each block."""
     found = list(slots(parse(html)))
     spared = spared_elements(found)
-    chosen = {*chosen, *(path for path, _ in found if spared and _is_article(path) and not _is_skipped(path, spared))}
-    marked = any(_is_article(path) for path, _ in found)
-    return "\n".join(slot.text for path, slot in found if path in chosen and _is_article(path) == marked)
+    kept = {path for path, _ in found if not _is_skipped(path, spared)}
+    # Readers' comments may be article elements too; only those outside skipped parts mark the article.
+    marked = {path for path in kept if _is_article(path)}
+    wanted = marked or {path for path in chosen if not _is_article(path)}
+    return "\n".join(slot.text for path, slot in found if path in wanted)
 
 
 def _host(url):
