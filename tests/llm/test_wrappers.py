@@ -56,3 +56,9 @@ def test_layout_names_around_the_article_do_not_hide_it():
 def test_comments_in_article_elements_do_not_mark_the_article():
     comments = "<div id=comments><article>First!</article><article>Second!</article></div>"
     assert _read(f"<div class=story><p>A story in a plain element</p><p>and its end</p></div>{comments}") == "A story in a plain element\nand its end"
+
+
+def test_pages_of_a_rare_layout_are_read():
+    story = "<div class=story><p>{0} long text of a story</p><p>{0} end of it</p></div>"
+    others = [story.format(i) for i in range(8)]
+    assert _read("<div class=post><p>A post</p><p>on the same host</p></div>", *others) == "A post\non the same host"

@@ -279,13 +279,20 @@ def article_slots(wrapper: Node) -> list[str]:
 
 
 def read_article(html: str, chosen: Iterable[str]) -> str:
-    """The text of a page in the chosen slots, a line for each block."""
-    found = list(slots(parse(html)))
+    """The text of a page in the chosen slots, a line for each block.
+
+    A page with text in none of them has another layout than most pages of its
+    host, so its slots are chosen from its own tree.
+    """
+    page = parse(html)
+    found = list(slots(page))
     spared = spared_elements(found)
     kept = {path for path, _ in found if not _is_skipped(path, spared)}
     # Readers' comments may be article elements too; only those outside skipped parts mark the article.
     marked = {path for path in kept if _is_article(path)}
     wanted = marked or {path for path in chosen if not _is_article(path)}
+    if wanted.isdisjoint(path for path, _ in found):
+        wanted = set(article_slots(page))
     return "\n".join(slot.text for path, slot in found if path in wanted)
 
 
