@@ -32,10 +32,16 @@ def quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 def near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one document of each group of near duplicates: the one with the smallest id.
 
-    Rows that repeat a document entirely count once.
+    Rows are told apart by id and text, so different texts without an id, or under
+    one id, are documents of their own. Rows that repeat both count once.
     """
-    groups = near_duplicates(docs, shingle_words=4, distance=4)
-    return _keep(docs, groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id")))).dropDuplicates(["doc_id"])
+    body = F.xxhash64("text").alias("body")
+    # Ordered by id; a document without one comes last.
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", body)
+    groups = near_duplicates(docs.select(key.alias("doc_id"), "text"), shingle_words=4, distance=4)
+    first = groups.filter("doc_id = component_id").select(F.col("doc_id.doc_id").alias("kept_id"), F.col("doc_id.body").alias("kept_body"))
+    same = docs["doc_id"].eqNullSafe(first["kept_id"]) & (F.xxhash64(docs["text"]) == first["kept_body"])
+    return docs.join(first, same, "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def benchmark_free(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -8,6 +8,7 @@ import numpy as np
 import xxhash
 from pyspark.sql import functions as F
 
+from corpus_pipeline import near_copies
 from treeline.llm.exact_dedup import exact_duplicates
 from treeline.llm.simhash_trees import band_masks, fingerprint, near_duplicates, tree_links
 
@@ -85,3 +86,10 @@ def test_near_duplicates_of_odd_rows(spark):
     got = {(r.doc_id, r.component_id) for r in near_duplicates(spark.createDataFrame(ODD_ROWS, ODD)).collect()}
     assert got == {(5, 3), (3, 3), (4, 3), (None, 3), (1, 1), (2, 1), (7, 7)}
     assert near_duplicates(spark.createDataFrame([], ODD)).count() == 0
+
+
+def test_documents_with_null_or_shared_ids_are_kept_apart(spark):
+    a, b, c, d = (" ".join(f"{x}{i * i}" for i in range(80)) for x in "abcd")
+    rows = [(None, a), (None, b), (1, c), (1, d), (1, d), (2, c), (None, c)]
+    kept = near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(None, a), (None, b), (1, c), (1, d)], key=str)
