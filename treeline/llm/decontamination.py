@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 SEED_WORDS = range(3, 9)
 #: A seed is rare if words drawn at random make it at fewer places than this share.
 RARE = 1e-8
+#: A quote of so many words counts whatever share of its item it is, if its score is this share of an exact quote's.
+QUOTE_WORDS, QUOTE_SIMILARITY = 50, 0.9
 #: Benchmark text that is searched for at a time, in bytes.
 BLOCK_BYTES = 4_000_000
 #: Points of the alignment for an equal word, a changed word, and a missing or added word.
@@ -110,11 +112,12 @@ def passages(words: np.ndarray, items: list[np.ndarray], seeds: list[Seeds], lea
         length = len(items[item])
         if item != last:
             last, done = item, 0
-        begin, stop = max(0, start - length // 2), start + length + length // 2
+        begin, stop = max(done, start - length // 2), start + length + length // 2
         if start + length // 2 < done:
             continue  # lies in a copy that was found already
         score, first, end = align(items[item], words[begin:stop])
-        if score >= least * SAME * length:
+        quoted = end - first >= QUOTE_WORDS and score >= QUOTE_SIMILARITY * SAME * (end - first)
+        if quoted or score >= least * SAME * length:
             yield item, begin + first, begin + end, score / (SAME * length)
             done = begin + end
 
@@ -123,7 +126,8 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, similarity: f
     """Copies of benchmark items in whole documents, edited ones included.
 
     The similarity is the alignment's score as a share of the score of an exact
-    copy. Case and ASCII punctuation don't count.
+    copy. Long quotes that are nearly free of edits are found too, however small
+    their share of the item. Case and ASCII punctuation don't count.
 
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` needs ``item_id`` and
     ``text``; other columns are ignored. Null texts count as empty. Items with
