@@ -1,13 +1,8 @@
-"""File trees at commits.
+"""What change rows do to the paths of a tree.
 
 The tree of a commit is the tree of its first parent with the commit's file
 changes applied (removals before sets), starting empty at a root commit or a
-commit whose first parent is unknown. Instead of replaying history commit by
-commit, a path's state at commit ``c`` is decided by the *nearest* commit on
-``c``'s first-parent chain that touches the path: a set there means the path
-holds that blob and mode, a removal means it is absent. That is one join of
-the chains with the change rows and one aggregation by (commit, path), both
-shuffled on well-spread keys.
+commit whose first parent is unknown.
 """
 
 from __future__ import annotations
@@ -15,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from treeline.operators.graph import CommitGraph
-
 
 def file_touches(changes: DataFrame) -> DataFrame:
     """What each change row does to paths.
@@ -35,31 +28,3 @@ def file_touches(changes: DataFrame) -> DataFrame:
         "commit_id", F.col("old_path").alias("path"), F.lit(False).alias("is_set"), F.lit(None).cast("string").alias("blob_id"), F.lit(None).cast("string").alias("mode")
     )
     return sets.unionByName(removed).unionByName(moved)
-
-
-class TreeBuilder:
-    """Builds trees for sets of commits over one history.
-
-    ``commits`` holds one row per commit_id with ``parent_ids`` (commits are
-    matched by id alone); ``changes`` one row per (commit_id, path).
-    """
-
-    def __init__(self, commits: DataFrame, changes: DataFrame):
-        self.graph = CommitGraph(commits.select("commit_id", "parent_ids"), scope=())
-        self.touches = file_touches(changes)
-
-    def trees(self, targets: DataFrame) -> DataFrame:
-        """Trees of the commits in ``targets`` (column ``commit_id``).
-
-        Result: tree_commit_id, path, blob_id, mode; one row per path present.
-        """
-        starts = targets.select(F.col("commit_id").alias("tree_commit_id"), "commit_id").distinct()
-        chains = self.graph.first_parent_chains(starts, qid=["tree_commit_id"])
-        joined = chains.join(self.touches, "commit_id")
-        # Nearest touch wins; within one commit a set beats a removal.
-        best = joined.groupBy("tree_commit_id", "path").agg(
-            F.min(F.struct(F.col("dist"), (~F.col("is_set")).alias("removed"), "blob_id", "mode")).alias("w")
-        )
-        return best.filter(~F.col("w.removed")).select(
-            "tree_commit_id", "path", F.col("w.blob_id").alias("blob_id"), F.col("w.mode").alias("mode")
-        )

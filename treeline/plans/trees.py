@@ -19,23 +19,26 @@ from treeline.functions.columns import (
     path_extension,
 )
 from treeline.operators.directories import directory_ids
+from treeline.operators.forest import CommitFiles
 from treeline.operators.graph import CommitGraph, materialize
 from treeline.operators.refs import HEADS_PREFIX, default_branch_heads, live_refs, release_tags
-from treeline.operators.trees import TreeBuilder, file_touches
+from treeline.operators.trees import file_touches
 from treeline.operators.versioned import compare
 from treeline.session import run_folder
 from treeline.sources.store import write_version
 from treeline.sources.tables import Tables
 
 
-def tree_builder(t: Tables) -> TreeBuilder:
-    return TreeBuilder(t.commits_by_id("parent_ids"), t.distinct_file_changes("old_path", "change_type", "new_blob_id", "new_mode"))
+def commit_files(t: Tables) -> CommitFiles:
+    """The files of every commit, commits matched by id alone."""
+    changes = t.distinct_file_changes("old_path", "change_type", "new_blob_id", "new_mode")
+    return CommitFiles(t.commits_by_id("parent_ids"), file_touches(changes))
 
 
-def trees_of(t: Tables, heads: DataFrame, builder: TreeBuilder | None = None) -> DataFrame:
+def trees_of(t: Tables, heads: DataFrame, files: CommitFiles | None = None) -> DataFrame:
     """Trees of the ``commit_id`` of each row of ``heads``, joined back to the rows."""
-    builder = builder or tree_builder(t)
-    trees = builder.trees(heads.select("commit_id"))
+    files = files or commit_files(t)
+    trees = files.trees(heads.select("commit_id"))
     return heads.join(trees.withColumnRenamed("tree_commit_id", "commit_id"), "commit_id")
 
 
@@ -72,12 +75,12 @@ def tree_at_time(spark: SparkSession, root: str, at: str = "2024-01-01 00:00:00"
     return trees_of(t, heads).select("repo_id", "commit_id", "path", "blob_id", "mode")
 
 
-def default_head_trees(t: Tables, builder: TreeBuilder | None = None) -> DataFrame:
+def default_head_trees(t: Tables, files: CommitFiles | None = None) -> DataFrame:
     """Trees at each repository's default branch head: repo_id, commit_id, path, blob_id, mode."""
     heads = default_branch_heads(t.repositories, t.distinct_events()).select(
         "repo_id", F.col("head_commit_id").alias("commit_id")
     )
-    return trees_of(t, heads, builder)
+    return trees_of(t, heads, files)
 
 
 def language_breakdown(spark: SparkSession, root: str) -> DataFrame:
@@ -153,7 +156,7 @@ def directory_objects(spark: SparkSession, root: str) -> DataFrame:
     """
     t = Tables(spark, root)
     heads = default_branch_heads(t.repositories, t.distinct_events()).select("repo_id", F.col("head_commit_id").alias("tree_commit_id"))
-    trees = tree_builder(t).trees(heads.select(F.col("tree_commit_id").alias("commit_id")))
+    trees = commit_files(t).trees(heads.select(F.col("tree_commit_id").alias("commit_id")))
     return heads.join(directory_ids(trees, ["tree_commit_id"]), "tree_commit_id").select("repo_id", "directory", "tree_id", "n_entries")
 
 
@@ -222,9 +225,9 @@ def release_tree_diff(spark: SparkSession, root: str) -> DataFrame:
     """File-level change set between consecutive release tags of each repository."""
     t = Tables(spark, root)
     tags = release_tags(t.distinct_events()).filter(F.col("prev_commit_id").isNotNull())
-    builder = tree_builder(t)
+    files = commit_files(t)
     commits = tags.select(F.col("tag_commit_id").alias("commit_id")).unionByName(tags.select(F.col("prev_commit_id").alias("commit_id")))
-    trees = materialize(builder.trees(commits.distinct()))
+    trees = materialize(files.trees(commits.distinct()))
     pair = ["repo_id", "from_tag", "to_tag"]
     pairs = tags.select("repo_id", F.col("prev_tag").alias("from_tag"), F.col("tag").alias("to_tag"), "prev_commit_id", "tag_commit_id")
     old = pairs.join(trees.withColumnRenamed("tree_commit_id", "prev_commit_id"), "prev_commit_id").select(*pair, "path", "blob_id", "mode")
