@@ -53,7 +53,7 @@ def test_positions_are_ranges_of_descendants(spark):
 
     for c in parents:
         *_, root = line(c)
-        assert got[c].root_id == root
+        assert (got[c].root_id, got[c].depth) == (root, len(list(line(c))) - 1)
         below = {d for d in parents if c in line(d)}
         assert {d for d in parents if got[d].root_id == root and got[c].first <= got[d].first <= got[c].last} == below
     assert len({(r.root_id, r.first) for r in got.values()}) == len(parents)
@@ -66,10 +66,16 @@ def test_files_of_commits_are_those_of_a_replay(spark):
         files = CommitFiles(*frames(spark, parents, touches))
         asked = spark.createDataFrame([(c,) for c in [*parents, "gone", None, "c5"]], "commit_id string")
         got = files.trees(asked).collect()
-        assert sorted(map(tuple, got)) == sorted((c, p, *v) for c, tree in trees.items() for p, v in tree.items())
+        assert sorted((r.tree_commit_id, r.path, r.blob_id, r.mode) for r in got) == sorted((c, p, *v) for c, tree in trees.items() for p, v in tree.items())
         points = [(c, p, i) for i, (c, p) in enumerate((c, p) for c in [*parents, "gone"] for p in ("a", "d/x", "é", "none"))]
         found = files.states(spark.createDataFrame(points, "c string, p string, n int"), "c", "p", "its_").collect()
         assert {(r.c, r.p, r.n, r.its_blob_id) for r in found} == {
             (c, p, n, trees[c][p][0]) for c, p, n in points if p in trees.get(c, {})
         }
         assert all(r.its_blob_id == f"blob{r.its_set_by[1:]}" for r in found)
+        pairs = [(i, *random.Random(i).choices([*parents, "gone", None], k=2)) for i in range(300)]
+        changed = files.differences(spark.createDataFrame(pairs, "n int, old_id string, new_id string"), ["n"]).collect()
+        tree = lambda c: trees.get(c, {})
+        assert sorted((r.n, r.path, r.old and tuple(r.old), r.new and tuple(r.new)) for r in changed) == sorted(
+            (n, p, tree(a).get(p), tree(b).get(p)) for n, a, b in pairs for p in {*tree(a), *tree(b)} if tree(a).get(p) != tree(b).get(p)
+        )

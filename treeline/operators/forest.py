@@ -9,7 +9,7 @@ the changes of a history are read once, however many commits are asked for.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import cached_property
 
 import pyarrow as pa
@@ -25,8 +25,8 @@ def forest_positions(commits: DataFrame) -> DataFrame:
 
     ``commits`` holds one row per commit_id with ``parent_ids``. A commit whose first
     parent has no row is the root of a tree. Both passes double the distance covered
-    in every step. Result: commit_id, root_id, first, last (the positions of the
-    commit and its descendants; ``first`` is its own).
+    in every step. Result: commit_id, root_id, depth (first parents up to the root),
+    first, last (the positions of the commit and its descendants; ``first`` is its own).
     """
     ids = commits.select(F.col("commit_id").alias("above"))
     parents = commits.select("commit_id", first_parent().alias("above"))
@@ -53,22 +53,21 @@ def forest_positions(commits: DataFrame) -> DataFrame:
     linked = links.join(sizes, "commit_id")
     below = linked.filter(moving).withColumn("offset", F.sum("size").over(elder) - F.col("size") + 1)
     roots = linked.filter(~moving).withColumn("offset", F.lit(0).cast("long"))
-    walk = materialize(below.unionByName(roots).select("commit_id", "above", "offset", F.col("commit_id").alias("root_id")))
+    up = moving.cast("long").alias("depth")
+    walk = materialize(below.unionByName(roots).select("commit_id", "above", "offset", up, F.col("commit_id").alias("root_id")))
     for _ in range(steps):
-        onward = walk.select(
-            F.col("commit_id").alias("met"), F.col("above").alias("next"), F.col("offset").alias("more"), F.col("root_id").alias("root")
-        )
+        onward = walk.select(F.col("commit_id").alias("met"), F.struct("above", "offset", "depth", "root_id").alias("next"))
         walk = materialize(
             walk.withColumn("met", met).join(onward, "met").select(
                 "commit_id",
-                F.when(moving, F.col("next")).alias("above"),
-                (F.col("offset") + F.when(moving, F.col("more")).otherwise(0)).alias("offset"),
-                F.when(moving, F.col("root")).otherwise(F.col("root_id")).alias("root_id"),
+                F.when(moving, F.col("next.above")).alias("above"),
+                *((F.col(c) + F.when(moving, F.col(f"next.{c}")).otherwise(0)).alias(c) for c in ("offset", "depth")),
+                F.when(moving, F.col("next.root_id")).otherwise(F.col("root_id")).alias("root_id"),
             )
         )
     return materialize(
         walk.join(sizes, "commit_id").select(
-            "commit_id", "root_id", F.col("offset").alias("first"), (F.col("offset") + F.col("size") - 1).alias("last")
+            "commit_id", "root_id", "depth", F.col("offset").alias("first"), (F.col("offset") + F.col("size") - 1).alias("last")
         )
     )
 
@@ -173,20 +172,52 @@ class CommitFiles:
         found = found.select("row", *(F.col(f"held.{c}").alias(f"{prefix}{c}") for c in ("set_by", "blob_id", "mode")))
         return found.select("row.*", *found.columns[1:])
 
-    def trees(self, targets: DataFrame) -> DataFrame:
-        """All files of the commits in ``targets`` (column commit_id): tree_commit_id, path, blob_id, mode.
+    @cached_property
+    def _levels(self) -> int:
+        """Sizes of aligned blocks: the largest holds every position."""
+        return int(self.positions.agg(F.max("last")).first()[0] or 0).bit_length()
+
+    def _files_at(self, points: DataFrame) -> DataFrame:
+        """The files that hold at each point, from the blocks that make up their ranges.
 
-        Ranges and positions meet in the aligned blocks that make up the ranges, so
-        every pair that the join forms is a file of the result.
+        ``points`` has root_id, first and ``levels``: how many sizes of blocks around the
+        position to look at. Ranges and positions meet in those blocks, so every pair
+        that the join forms is a file of the result. Adds path, blob_id, mode and set_by.
         """
-        wanted = materialize(targets.select("commit_id").distinct().join(self.positions, "commit_id").select("commit_id", "root_id", "first"))
-        roots = wanted.select("root_id").distinct()
-        ranges = self.ranges.join(roots, "root_id", "left_semi")
-        levels = int(self.positions.agg(F.max("last")).first()[0] or 0).bit_length()
-        level = F.explode(F.sequence(F.lit(0), F.lit(levels))).alias("level")
-        points = wanted.select(F.col("commit_id").alias("tree_commit_id"), "root_id", "first", level)
-        points = points.select("tree_commit_id", "root_id", "level", F.floor(F.col("first") / F.pow(F.lit(2.0), "level")).cast("long").alias("block"))
-        blocks = ranges.select("root_id", "path", "blob_id", "mode", F.explode(_nodes_of_range(F.col("first"), F.col("last"), levels)).alias("node"))
-        return blocks.select("root_id", "node.*", "path", "blob_id", "mode").join(points, ["root_id", "level", "block"]).select(
-            "tree_commit_id", "path", "blob_id", "mode"
+        ranges = self.ranges.join(points.select("root_id").distinct(), "root_id", "left_semi")
+        node = F.explode(_nodes_of_range(F.col("first"), F.col("last"), self._levels)).alias("node")
+        blocks = ranges.select("root_id", "path", "blob_id", "mode", "set_by", node).select("root_id", "node.*", "path", "blob_id", "mode", "set_by")
+        around = points.filter("levels > 0").withColumn("level", F.explode(F.sequence(F.lit(0), F.col("levels") - 1)))
+        around = around.withColumn("block", F.floor(F.col("first") / F.pow(F.lit(2.0), "level")).cast("long"))
+        return around.join(blocks, ["root_id", "level", "block"]).drop("root_id", "first", "levels", "level", "block")
+
+    def trees(self, targets: DataFrame) -> DataFrame:
+        """All files of the commits in ``targets`` (column commit_id): tree_commit_id, path, blob_id, mode, set_by."""
+        wanted = targets.select("commit_id").distinct().join(self.positions, "commit_id")
+        points = wanted.select(F.col("commit_id").alias("tree_commit_id"), "root_id", "first", F.lit(self._levels + 1).alias("levels"))
+        return self._files_at(materialize(points))
+
+    def differences(self, pairs: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Paths whose file differs between two commits: key..., path, old, new.
+
+        ``pairs`` has the ``key`` columns, which are never null and name a pair, and
+        old_id and new_id. ``old`` and ``new`` are structs of blob_id and mode, null where
+        the commit has no such file; a null or unknown commit has none. Blocks that hold
+        both positions hold files that both commits share, so they aren't read.
+        """
+        key = list(key)
+        place = lambda side: self.positions.select(
+            F.col("commit_id").alias(f"{side}_id"), F.struct("root_id", "first").alias(side)
+        )
+        placed = pairs.select(*key, "old_id", "new_id").join(place("old"), "old_id", "left").join(place("new"), "new_id", "left")
+        apart = F.col("old.first").bitwiseXOR(F.col("new.first"))
+        levels = F.when(F.col("old.root_id") == F.col("new.root_id"), F.when(apart == 0, 0).otherwise(F.length(F.bin(apart))))
+        placed = placed.withColumn("levels", F.coalesce(levels, F.lit(self._levels + 1)))
+        side = lambda is_new, c: F.struct(F.lit(is_new).alias("is_new"), F.col(f"{c}.root_id").alias("root_id"), F.col(f"{c}.first").alias("first"))
+        points = placed.select(*key, "levels", F.explode(F.array(side(False, "old"), side(True, "new"))).alias("side"))
+        found = self._files_at(materialize(points.select(*key, "levels", "side.*").filter("root_id is not null")))
+        value = F.struct("blob_id", "mode")
+        both = found.groupBy(*key, "path").agg(
+            F.max(F.when(~F.col("is_new"), value)).alias("old"), F.max(F.when(F.col("is_new"), value)).alias("new")
         )
+        return both.filter(~F.col("old").eqNullSafe(F.col("new")))
