@@ -136,16 +136,18 @@ class CommitFiles:
 
     ``commits`` holds one row per commit_id with ``parent_ids``; ``touches`` what
     commits do to paths (commit_id, path, is_set, blob_id, mode), where a set beats a
-    removal of the same path. A commit without a row has no files.
+    removal of the same path. A commit without a row has no files. ``positions`` may be
+    passed on from other files of the same commits.
     """
 
-    def __init__(self, commits: DataFrame, touches: DataFrame):
+    def __init__(self, commits: DataFrame, touches: DataFrame, positions: DataFrame | None = None):
         self.commits = commits.select("commit_id", "parent_ids")
         self.touches = touches
+        self._positions = positions
 
     @cached_property
     def positions(self) -> DataFrame:
-        return forest_positions(self.commits)
+        return forest_positions(self.commits) if self._positions is None else self._positions
 
     @cached_property
     def ranges(self) -> DataFrame:
