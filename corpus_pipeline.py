@@ -17,16 +17,31 @@ from treeline.llm.steps import StepTables
 from treeline.llm.token_files import encode_documents
 
 
-def _keep(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose id is in ``ids``; a null id matches a null id."""
-    ids = ids.select(F.col("doc_id").alias("kept_id"))
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["kept_id"]), "left_semi")
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Add ``row_key``, which tells rows apart by all they hold.
+
+    Documents without an id, or with one id, are then documents of their own. Only
+    rows that repeat entirely share a key, and they are all treated alike.
+    """
+    return docs.withColumn("row_key", F.concat_ws(":", F.col("doc_id").cast("string"), F.xxhash64(*docs.columns).cast("string")))
+
+
+def _by_key(keyed: DataFrame) -> DataFrame:
+    """The same rows with their key in place of the id, for operators that name documents by id."""
+    return keyed.withColumn("doc_id", F.col("row_key"))
 
 
 def quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep documents that the quality classifier accepts."""
-    labels = spark.read.parquet(f"{root}/labels.parquet")
-    return _keep(docs, classify_documents(docs, labels).filter("kept"))
+    """Keep documents that the quality classifier accepts.
+
+    A label holds for every document with its id. Without documents or labels of both
+    kinds nothing is rejected.
+    """
+    docs = _keyed(docs)
+    labels = spark.read.parquet(f"{root}/labels.parquet").select("doc_id", "quality", "toxic")
+    labels = docs.select("doc_id", "row_key").join(labels, "doc_id").select(F.col("row_key").alias("doc_id"), "quality", "toxic")
+    kept = classify_documents(_by_key(docs), labels).filter("kept").select(F.col("doc_id").alias("row_key"))
+    return docs.join(kept, "row_key", "left_semi").drop("row_key")
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -45,21 +60,22 @@ def near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def benchmark_free(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that hold a passage of the benchmark."""
-    found = find_benchmark_passages(docs, spark.read.parquet(f"{root}/benchmark.parquet"))
-    found = found.select(F.col("doc_id").alias("found_id"))
-    return docs.join(found, docs["doc_id"].eqNullSafe(found["found_id"]), "left_anti")
+    """Drop documents that hold a passage of the benchmark; null and empty texts hold none."""
+    docs = _keyed(docs)
+    found = find_benchmark_passages(_by_key(docs), spark.read.parquet(f"{root}/benchmark.parquet"))
+    return docs.join(found.select(F.col("doc_id").alias("row_key")), "row_key", "left_anti").drop("row_key")
 
 
 def mixed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Take each document as many times as the mix of sources does, to the nearest whole number.
 
-    Rows that repeat one doc_id are taken equally often.
+    Rows that repeat entirely are taken equally often. Documents without words are in no mix.
     """
+    docs = _keyed(docs)
     times = F.round(F.col("taken") / F.greatest("size", F.lit(1))).cast("int")
-    taken = words_taken(*mix_sources(docs)).groupBy(F.col("doc_id").alias("mixed_id")).agg(F.max(times).alias("times"))
-    taken = taken.filter("times > 0").select("mixed_id", F.explode(F.sequence(F.lit(1), "times")).alias("time"))
-    return docs.join(taken, docs["doc_id"].eqNullSafe(taken["mixed_id"])).select(*(docs[c] for c in docs.columns))
+    taken = words_taken(*mix_sources(_by_key(docs))).groupBy(F.col("doc_id").alias("row_key")).agg(F.max(times).alias("times"))
+    taken = taken.filter("times > 0").select("row_key", F.explode(F.sequence(F.lit(1), "times")))
+    return docs.join(taken.select("row_key"), "row_key").drop("row_key")
 
 
 def token_files(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
