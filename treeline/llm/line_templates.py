@@ -2,8 +2,8 @@
 
 Lines that say the same with other numbers or names follow one template. A tree of
 fixed depth sorts them: first by their number of words, then by their leading
-words. In a leaf, lines with equal words in most places form a template. A template
-that several documents use is boilerplate or copied text.
+words and the places of their numbers. In a leaf, lines with equal words in most places
+form a template. A template that several documents use is boilerplate or copied text.
 """
 
 from __future__ import annotations
@@ -15,27 +15,27 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from treeline.llm.steps import StepTables
 
 #: Leading words that the tree branches on.
 LEADING_WORDS = 3
-#: Share of places with equal words among lines of one template; places where both have numbers don't count.
+#: Share of equal words among lines of one template; numbers don't count.
 SIMILARITY = 0.8
-#: Lines with fewer words are of one template only if all their words are equal.
-LEAST_SIMILAR = 5
 #: A line with fewer words and characters than these is brief: two documents may share it by chance.
 BRIEF_WORDS, BRIEF_CHARS = 3, 12
 #: Documents that may share a brief line by chance.
 CHANCE_DOCS = 2
 #: Documents whose lines a task collapses before sending them on.
 COLLAPSED_DOCS = 20_000
-#: Bytes of text whose lines are sorted into templates together, about.
-GROUP_BYTES = 16_000_000
-#: Larger leaves are divided by further words.
-LEAF_BYTES = 4_000_000
+#: Lines that are sorted into templates together, about.
+GROUP_LINES = 5_000
+#: Larger leaves are sorted by many tasks, so many lines at a time giving the next templates.
+LEAF_LINES = 2_000
+#: Bits that tell which leaves are worth a second look. More leaves only mean more lines to look at.
+LEAF_BITS = 1 << 26
 
 _DIGIT = re.compile(r"\d")
 
@@ -58,67 +58,144 @@ def is_brief(line: str) -> bool:
     return len(line) < BRIEF_CHARS and line.count(" ") < BRIEF_WORDS - 1
 
 
-def assign_templates(lines: list[str], leaves: list[int]) -> np.ndarray:
-    """For each masked line, the place in ``lines`` of the first line of its template.
+def leaf_of(line: str) -> int | None:
+    """The leaf of a masked line; None if it is too short to resemble any but equal lines."""
+    words = line.split(" ")
+    numbers = [i for i, w in enumerate(words) if w == "0"] if "0" in words else []
+    if not open_places(len(words) - len(numbers)):
+        return None
+    return xxhash.xxh64_intdigest(f"{len(words)} {numbers} {words[:LEADING_WORDS]}".encode(), 42) - (1 << 63)
 
-    Lines of one leaf have equally many words.
+
+def open_places(constant: int) -> int:
+    """In how many places lines of one template may differ, of those that hold no number."""
+    return int(constant * (1 - SIMILARITY) + 1e-9)
+
+
+class Templates:
+    """The templates of one leaf, each named by its first line."""
+
+    def __init__(self, width: int):
+        self.numbers: dict[str, int] = {}
+        self.rows = np.empty((0, width), np.int32)
+
+    def find(self, line: str) -> int | None:
+        """The number of the first template that a masked line follows."""
+        words = line.split(" ")
+        row = np.array([self.numbers.setdefault(w, len(self.numbers)) for w in words], np.int32)
+        most = open_places(len(words) - words.count("0"))
+        like = np.flatnonzero((self.rows != row).sum(axis=1) <= most)
+        return int(like[0]) if len(like) else None
+
+    def add(self, line: str) -> None:
+        self.rows = np.vstack([self.rows, [self.numbers.setdefault(w, len(self.numbers)) for w in line.split(" ")]]).astype(np.int32)
+
+
+def assign_templates(lines: list[str]) -> np.ndarray:
+    """For each masked line of a leaf, the place in ``lines`` of the first line of its template.
+
+    Lines are taken in the given order; one that follows no template yet starts its own.
     """
-    members: dict[int, list[int]] = {}
-    for i, leaf in enumerate(leaves):
-        members.setdefault(leaf, []).append(i)
-    template = np.arange(len(lines))
-    for leaf in members.values():
-        if len(leaf) == 1:
-            continue
-        numbers: dict[str, int] = {"0": 0}
-        places = np.array([[numbers.setdefault(w, len(numbers)) for w in lines[i].split(" ")] for i in leaf], np.int32)
-        free = np.arange(len(leaf))
-        while len(free):
-            constant = (places[free] > 0) | (places[free[0]] > 0)
-            like = (constant & (places[free] == places[free[0]])).sum(axis=1) >= SIMILARITY * np.maximum(1, constant.sum(axis=1))
-            template[np.array(leaf)[free[like]]] = leaf[free[0]]
-            free = free[~like]
+    numbers: dict[str, int] = {}
+    places = np.array([[numbers.setdefault(w, len(numbers)) for w in line.split(" ")] for line in lines], np.int32)
+    most = open_places(len(places[0]) - lines[0].split(" ").count("0"))
+    template, free = np.arange(len(lines)), np.arange(len(lines))
+    while len(free):
+        like = (places[free] != places[free[0]]).sum(axis=1) <= most
+        template[free[like]] = free[0]
+        free = free[~like]
     return template
 
 
 def line_places(docs: DataFrame) -> DataFrame:
-    """Every line that is not blank: id (its document), body (key of the text), at, line (key of the masked line), brief."""
+    """Every line that is not blank: id (its document), body (key of the text), at, line (key of the masked line), leaf, brief."""
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            doc, at, keys, brief = [], [], [], []
+            doc, at, keys, leaves, brief = [], [], [], [], []
             for i, text in enumerate(batch.column(2).to_pylist()):
                 for place, line in enumerate(map(masked, text.split("\n"))):
                     if line:
                         doc.append(i)
                         at.append(place)
                         keys.append(xxhash.xxh64_intdigest(line.encode(), 42))
+                        leaves.append(leaf_of(line))
                         brief.append(is_brief(line))
             doc = pa.array(doc, pa.int64())
             keys = np.array(keys, np.uint64).view(np.int64)
-            columns = [batch.column(0).take(doc), batch.column(1).take(doc), pa.array(at, pa.int32()), pa.array(keys), pa.array(brief, pa.bool_())]
-            yield pa.RecordBatch.from_arrays(columns, names=["id", "body", "at", "line", "brief"])
+            columns = [batch.column(0).take(doc), batch.column(1).take(doc), pa.array(at, pa.int32()), pa.array(keys), pa.array(leaves, pa.int64()), pa.array(brief, pa.bool_())]
+            yield pa.RecordBatch.from_arrays(columns, names=["id", "body", "at", "line", "leaf", "brief"])
 
     rows = docs.select("doc_id", F.xxhash64("text").alias("body"), "text")
-    return rows.mapInArrow(places, f"id {kind}, body long, at int, line long, brief boolean")
+    return rows.mapInArrow(places, f"id {kind}, body long, at int, line long, leaf long, brief boolean")
+
 
+def _bits(leaves: DataFrame) -> np.ndarray:
+    """One bit for each leaf, by the remainder of its key; ``LEAF_BITS`` bits in all."""
+    at = F.pmod("leaf", F.lit(LEAF_BITS))
+    words = leaves.groupBy(F.floor(at / 64).cast("int").alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(leaf, {LEAF_BITS}) % 64 as int))")).alias("bits"))
+    found = words.toArrow()
+    bits = np.zeros(LEAF_BITS // 64, np.int64)
+    bits[found["word"].to_numpy()] = found["bits"].to_numpy()
+    return bits
 
-def divide_leaves(lines: DataFrame, large: DataFrame) -> DataFrame:
-    """Divide the leaves in ``large`` such that similar lines still meet.
 
-    Similar lines of n words differ in at most n / 5 places. The words that the
-    leaf doesn't fix yet are dealt to one hand more than that, so similar lines
-    agree in all words of some hand. A line goes to one new leaf per hand.
+def lines_of_leaves(docs: DataFrame, leaves: DataFrame) -> DataFrame:
+    """The distinct masked lines of ``leaves`` and some others: line (key), said."""
+    bits = docs.sparkSession.sparkContext.broadcast(_bits(leaves))
 
-    ``lines`` has leaf, n_words and rest (the words that the leaf doesn't fix).
+    def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), COLLAPSED_DOCS):
+                texts = batch.column(0).slice(start, COLLAPSED_DOCS).to_pylist()
+                said = [x for x in {masked(line) for text in texts for line in text.split("\n")} if x]
+                placed = [(x, leaf) for x in said if (leaf := leaf_of(x)) is not None]
+                at = np.array([leaf for _, leaf in placed], np.int64) % LEAF_BITS
+                wanted = np.flatnonzero(bits.value[at // 64] >> (at % 64) & 1)
+                said = [placed[i][0] for i in wanted]
+                keys = np.array([xxhash.xxh64_intdigest(x.encode(), 42) for x in said], np.uint64).view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(said, pa.string())], names=["line", "said"])
+
+    return docs.select("text").mapInArrow(lines, "line long, said string").distinct()
+
+
+def sort_large_leaves(steps: StepTables, lines: DataFrame, level: int, kind: str) -> tuple[DataFrame, DataFrame]:
+    """Find the next templates of leaves that are too large for one task, and all lines that follow them.
+
+    The first lines in order give the templates, as they would if the whole leaf were
+    sorted at once. Then every line is compared with them, many tasks to a leaf.
+    Results: lines with their template (the first that they follow), and the lines left over.
     """
-    hands = F.floor(F.col("n_words") * (1 - SIMILARITY) + 1e-9).cast("int") + 1
-    lines = lines.join(large.select("leaf"), "leaf").withColumn("hands", hands)
-    lines = lines.withColumn("hand", F.explode(F.sequence(F.lit(0), F.col("hands") - 1)))
-    dealt = F.filter("rest", lambda word, at: at % F.col("hands") == F.col("hand"))
-    left = F.filter("rest", lambda word, at: at % F.col("hands") != F.col("hand"))
-    return lines.withColumns({"leaf": F.xxhash64("leaf", "hand", dealt), "rest": left}).drop("hands", "hand")
+    columns = lines.columns
+    first = lines.withColumn("no", F.row_number().over(Window.partitionBy("leaf").orderBy("said"))).filter(F.col("no") <= LEAF_LINES)
+
+    def start(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("said", ignore_index=True)
+        return rows.loc[np.unique(assign_templates(rows["said"].tolist())), columns]
+
+    starts = steps.write(first.groupBy("leaf").applyInPandas(start, lines.schema), f"starts-{level}")
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("tasks") - 1))
+    own = F.pmod(F.xxhash64("line"), F.col("tasks"))
+    rows = lines.select("*", own.alias("task"), F.lit(True).alias("is_line")).unionByName(starts.select("*", every.alias("task"), F.lit(False).alias("is_line")))
+
+    def follow(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        leaf, known = None, None
+        for frame in frames:
+            template = []
+            for at, said, is_line in zip(frame["leaf"], frame["said"], frame["is_line"]):
+                if at != leaf:
+                    leaf, known = at, Templates(said.count(" ") + 1)
+                if not is_line:
+                    known.add(said)
+                template.append(known.find(said) if is_line else None)
+            yield frame.assign(template=pd.array(template, "Int64"))[frame["is_line"]][[*columns, "template"]]
+
+    dealt = rows.repartition("leaf", "task").sortWithinPartitions("leaf", "task", "is_line", "said")
+    types = {"first": kind, "last": kind, "said": "string"}
+    schema = ", ".join(f"{c} {types.get(c, 'long')}" for c in [*columns, "template"])
+    done = steps.write(dealt.mapInPandas(follow, schema), f"sorted-{level}")
+    return done.filter("template is not null"), done.filter("template is null").drop("template")
 
 
 def recurring_lines(docs: DataFrame, places: DataFrame) -> DataFrame:
@@ -128,60 +205,44 @@ def recurring_lines(docs: DataFrame, places: DataFrame) -> DataFrame:
     """
     steps = StepTables(docs.sparkSession, "line-leaves")
     kind = docs.schema["doc_id"].dataType.simpleString()
-    brief = places.filter("brief").groupBy("line").agg(F.min("id").alias("keeper"), F.countDistinct("id").alias("n"))
-    found = brief.filter(F.col("n") > CHANCE_DOCS).select("line", "keeper")
+    brief = places.filter("brief").groupBy("line").agg(F.min("id").alias("first"), F.countDistinct("id").alias("n"))
+    found = brief.filter(F.col("n") > CHANCE_DOCS).select("line", "first")
+    users = [F.min("id").alias("first"), F.max("id").alias("last")]
+    lines = steps.write(places.filter("not brief").groupBy("line", "leaf").agg(*users), "lines")
+    found = found.union(lines.filter("first != last").select("line", "first"))
 
-    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), COLLAPSED_DOCS):
-                rows = batch.slice(start, COLLAPSED_DOCS)
-                users: dict[str, tuple] = {}
-                for doc_id, text in zip(rows.column(0).to_pylist(), rows.column(1).to_pylist()):
-                    for line in set(map(masked, text.split("\n"))):
-                        first, last = users.get(line, (doc_id, doc_id))
-                        users[line] = (min(first, doc_id), max(last, doc_id))
-                found = [(line, *ids) for line, ids in users.items() if line and not is_brief(line)]
-                columns = list(zip(*found)) or [[], [], []]
-                types = [pa.string(), batch.schema.field(0).type, batch.schema.field(0).type]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["line", "first", "last"])
-
-    # Lines that are used once and too short to resemble others are done with.
-    words = F.split("line", " ")
-    others = docs.select("doc_id", "text").mapInArrow(collapse, f"line string, first {kind}, last {kind}")
-    others = others.groupBy("line").agg(F.min("first").alias("first"), F.max("last").alias("last")).withColumn("n_words", F.size(words))
-    others = others.filter((F.col("n_words") >= LEAST_SIMILAR) | (F.col("first") != F.col("last")))
-    leaf = F.xxhash64("n_words", F.slice(words, 1, LEADING_WORDS))
-    others = steps.write(others.withColumn("leaf", leaf), "lines")
-    found = found.union(others.filter("first != last").select(F.xxhash64("line"), "first"))
-
-    rest = F.slice(words, LEADING_WORDS + 1, F.greatest(F.col("n_words"), F.lit(1)))
-    todo = others.filter(F.col("n_words") >= LEAST_SIMILAR).withColumn("rest", rest)
-    similar, level = [], 0
-    while todo is not None:
-        # A leaf that can't be divided has fewer open words than similar lines may differ in.
-        leaves = todo.groupBy("leaf").agg(
-            F.count(F.lit(1)).alias("n"), F.sum(F.octet_length("line")).alias("bytes"), F.min("first").alias("least"), F.max("last").alias("most"),
-            F.max(F.size("rest") > F.col("n_words") * (1 - SIMILARITY)).alias("open"),
-        )
-        leaves = steps.write(leaves.filter("n > 1 and least != most"), f"leaves-{level}")
-        is_large = F.col("open") & (F.col("bytes") > LEAF_BYTES)
-        sizes = leaves.agg(F.sum(F.when(~is_large, F.col("bytes"))), F.max(is_large)).first()
-        groups = 1 + (sizes[0] or 0) // GROUP_BYTES
-        part = F.pmod("leaf", F.lit(groups)).alias("part")
-        small = todo.join(leaves.filter(~is_large).select("leaf"), "leaf")
-        similar.append(small.select("leaf", "line", F.xxhash64("line").alias("key"), "first", "last", part))
-        level += 1
-        todo = steps.write(divide_leaves(todo, leaves.filter(is_large)), f"divided-{level}") if sizes[1] else None
+    # Only leaves with several lines and several users can hold more than equal lines.
+    leaves = lines.filter("leaf is not null").groupBy("leaf").agg(F.count(F.lit(1)).alias("n"), F.min("first").alias("least"), F.max("last").alias("most"))
+    leaves = steps.write(leaves.filter("n > 1 and least != most").select("leaf", "n", (1 + F.floor(F.col("n") / GROUP_LINES)).alias("tasks")), "leaves")
+    said = lines_of_leaves(docs, leaves).join(lines.join(leaves, "leaf"), "line")
 
     def templates(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("line", ignore_index=True)
-        template = rows.groupby(assign_templates(rows["line"].tolist(), rows["leaf"].tolist()))
-        keeper, last = template["first"].transform("min"), template["last"].transform("max")
-        return pd.DataFrame({"line": rows["key"], "keeper": keeper})[keeper != last]
-
-    for rows in similar:
-        found = found.union(rows.groupBy("part").applyInPandas(templates, f"line long, keeper {kind}"))
-    return found.groupBy("line").agg(F.min("keeper").alias("keeper"))
+        rows = rows.sort_values(["leaf", "said"], ignore_index=True)
+        template = np.concatenate([at.index[0] + assign_templates(at.tolist()) for _, at in rows.groupby("leaf")["said"]])
+        users = rows.groupby(template)
+        keeper, last = users["first"].transform("min"), users["last"].transform("max")
+        return pd.DataFrame({"line": rows["line"], "keeper": keeper})[keeper != last]
+
+    def in_groups(rows: DataFrame, n: int) -> DataFrame:
+        part = F.pmod("leaf", F.lit(1 + n // GROUP_LINES)).alias("part")
+        return rows.select("leaf", "line", "said", "first", "last", part).groupBy("part").applyInPandas(templates, f"line long, keeper {kind}")
+
+    is_large = F.col("n") > LEAF_LINES
+    n = leaves.agg(F.sum(F.when(~is_large, F.col("n"))), F.max(is_large)).first()
+    if n[1]:
+        said = steps.write(said, "said")
+    found = found.union(in_groups(said.filter(~is_large), n[0] or 0))
+    large, level = said.filter(is_large).drop("n"), 0
+    while n[1]:
+        done, rest = sort_large_leaves(steps, large, level, kind)
+        shared = done.groupBy("leaf", "template").agg(F.min("first").alias("keeper"), F.max("last").alias("most")).filter("keeper != most")
+        found = found.union(done.join(shared, ["leaf", "template"]).select("line", "keeper"))
+        left = steps.write(rest.groupBy("leaf").agg(F.count(F.lit(1)).alias("n")), f"left-{level}")
+        n = left.agg(F.sum(F.when(~is_large, F.col("n"))), F.max(is_large)).first()
+        rest = rest.join(left, "leaf")
+        found = found.union(in_groups(rest.filter(~is_large), n[0] or 0))
+        large, level = rest.filter(is_large).drop("n"), level + 1
+    return found.groupBy("line").agg(F.min("first").alias("keeper"))
 
 
 def drop_recurring_lines(docs: DataFrame) -> DataFrame:
