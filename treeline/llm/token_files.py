@@ -43,8 +43,10 @@ class WordEncoder:
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         [self.line_break] = self.tokenizer.encode("\n", add_special_tokens=False).ids
         self.marks = dict(zip(".,", self._encode([".", ","])))
+        #: Ids of words at the start of a text or line, and after a space; and those learned before the last fresh start.
         self.first: dict[str, bytes] = {}
         self.later: dict[str, bytes] = {}
+        self.older: dict[str, dict[str, bytes]] = {"": {}, " ": {}}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -54,25 +56,37 @@ class WordEncoder:
         """Encode new words in one call, a line each: a line break between other characters is one id.
 
         A point or comma after a letter is a piece of its own, so such a word shares the ids of the word without it.
+        So is a line break between other characters, and what follows it starts like a text.
         """
-        marked = [w for w in words if w[-1:] in self.marks and w[-2:-1].isalpha() and w not in known]
-        if marked:
-            self._learn(known, lead, {w[:-1] for w in marked})
-            known.update((w, known[w[:-1]] + self.marks[w[-1]]) for w in marked)
-        lines = [w for w in words if w not in known and w and not w[0].isspace() and "\n" not in w]
+        old, new = self.older[lead], words.difference(known)
+        if old:
+            known.update([(w, old[w]) for w in new if w in old])
+            new = new.difference(old)
+        marked = [w for w in new if w[-1:] in self.marks and w[-2:-1].isalpha() and "\n" not in w]
+        broken = {w: w.split("\n") for w in new if "\n" in w}
+        broken = {w: parts for w, parts in broken.items() if all(x and not x[0].isspace() and not x[-1].isspace() for x in parts)}
+        if marked or broken:
+            self._learn(known, lead, {w[:-1] for w in marked}.union(x[0] for x in broken.values()))
+            self._learn(self.first, "", {x for parts in broken.values() for x in parts[1:]})
+            known.update([(w, known[w[:-1]] + self.marks[w[-1]]) for w in marked])
+            line_break = self.line_break.to_bytes(4, "little")
+            known.update([(w, line_break.join([known[x[0]], *(self.first[y] for y in x[1:])])) for w, x in broken.items()])
+            new = new.difference(known)
+        lines = [w for w in new if w and not w[0].isspace() and "\n" not in w]
         if lines:
             ids = np.array(self.tokenizer.encode_batch_fast(["\n".join([lead + w for w in lines])], add_special_tokens=False)[0].ids, "<u4")
             cuts = np.flatnonzero(ids == self.line_break)
             data, ends = ids.tobytes(), [*(4 * cuts).tolist(), 4 * len(ids)]
             known.update(zip(lines, [data[a:b] for a, b in zip([0, *(4 * cuts + 4).tolist()], ends)], strict=True))
-        rest = [w for w in words if w not in known]
+        rest = [w for w in new if w not in known]
         known.update(zip(rest, self._encode([lead + w for w in rest]), strict=True))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
-        if len(self.first) + len(self.later) > WORD_MEMORY:
-            self.first.clear()
-            self.later.clear()
+        if len(self.first) + len(self.later) > WORD_MEMORY / 2:
+            # Words in use are taken over from the older ones as they come up again.
+            self.older = {"": self.first, " ": self.later}
+            self.first, self.later = {}, {}
         split = [
             None if any(s in t for s in self.special) else (_CUT.split(t) if _OTHER_SPACES.search(t) else t.split(" "))
             for t in texts
