@@ -9,6 +9,7 @@ The k-th slot of a source takes its k-th block.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -51,16 +52,22 @@ def golden_points(t: np.ndarray) -> np.ndarray:
     return (high * ((GOLDEN * (1 << 20)) % 1) + low * GOLDEN) % 1
 
 
-def schedule(spark: SparkSession, targets: Sequence[float], block_words: int) -> DataFrame:
+def turns_needed(size: int, target: float, block_words: int) -> int:
+    """Slots in which a source of ``size`` words reaches its target, the last block of each round being shorter."""
+    if not size:
+        return 0
+    rounds, rest = divmod(target, size)
+    return int(rounds) * -(-size // block_words) + math.ceil(rest / block_words)
+
+
+def schedule(spark: SparkSession, turns: Sequence[int]) -> DataFrame:
     """Slots of the mix: slot, source_no, turn (how many slots the source had before).
 
-    There are a few slots more than the targets fill, so that every source
-    reaches its target; the caller cuts each source there.
+    There are as many slots as all sources need. The sequence gives each source its
+    number of turns but for a few; a source that got fewer has the rest at the end.
     """
-    total = sum(targets)
-    shares = np.cumsum(np.array(targets) / total)
-    rarest = min(x for x in targets if x > 0) / total
-    slots = int(total / block_words + (4 + np.log2(2 + total / block_words)) / rarest) + 1
+    slots = sum(turns)
+    shares = np.cumsum(np.array(turns) / slots)
 
     def deal(frames):
         for frame in frames:
@@ -76,9 +83,14 @@ def schedule(spark: SparkSession, targets: Sequence[float], block_words: int) ->
     )
     counts = dealt.groupBy("source_no", "chunk").agg(F.count(F.lit(1)).alias("n"))
     earlier = F.sum("n").over(Window.partitionBy("source_no").orderBy("chunk")) - F.col("n")
-    return dealt.join(counts.select("source_no", "chunk", earlier.alias("earlier")), ["source_no", "chunk"]).select(
+    dealt = dealt.join(counts.select("source_no", "chunk", earlier.alias("earlier")), ["source_no", "chunk"]).select(
         "slot", "source_no", (F.col("earlier") + F.col("turn")).alias("turn")
     )
+    needed = spark.createDataFrame([(i, n) for i, n in enumerate(turns) if n], "source_no int, needed long")
+    had = counts.groupBy("source_no").agg(F.sum("n").alias("n"))
+    late = needed.join(had, "source_no", "left").withColumn("n", F.coalesce("n", F.lit(0))).filter("n < needed")
+    late = late.select("source_no", F.explode(F.sequence("n", F.col("needed") - 1)).alias("turn"))
+    return dealt.unionByName(late.withColumn("slot", slots + F.col("turn") * len(turns) + F.col("source_no")))
 
 
 def mix_sources(
@@ -150,7 +162,8 @@ def mix_sources(
     if not sum(sizes):
         nothing = documents.select(F.lit(0).cast("long").alias("slot"), "doc_no", *(F.col("size").alias(c) for c in ("first_word", "end_word")))
         return documents, nothing.limit(0)
-    return documents, _pieces(documents, schedule(spark, targets, block_words), sources, block_words)
+    turns = [turns_needed(size, target, block_words) for size, target in zip(sizes, targets)]
+    return documents, _pieces(documents, schedule(spark, turns), sources, block_words)
 
 
 def _pieces(documents: DataFrame, slots: DataFrame, sources: DataFrame, block_words: int) -> DataFrame:
