@@ -72,6 +72,49 @@ def forest_positions(commits: DataFrame) -> DataFrame:
     )
 
 
+_BLOCK_BITS = 16
+
+
+def ranges_over(positions: DataFrame, ranges: DataFrame) -> DataFrame:
+    """How many of ``ranges`` (root_id, first, last) hold at each commit: commit_id, n.
+
+    A running sum over positions counts a range where it begins and takes it back after
+    its end. Sums run inside blocks of positions, and only one row per block
+    crosses their borders, so a long history is spread over many tasks.
+    """
+    step = lambda at, n: F.struct(at.alias("at"), F.lit(n).cast("long").alias("step"))
+    ends = F.explode(F.array(step(F.col("first"), 1), step(F.col("last") + 1, -1))).alias("end")
+    steps = ranges.select("root_id", ends).groupBy("root_id", "end.at").agg(F.sum("end.step").alias("step"))
+    commits = positions.select("root_id", F.col("first").alias("at"), F.lit(0).cast("long").alias("step"), "commit_id")
+    rows = materialize(steps.unionByName(commits, allowMissingColumns=True).withColumn("block", F.shiftright("at", _BLOCK_BITS)))
+
+    earlier = Window.partitionBy("root_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = rows.groupBy("root_id", "block").agg(F.sum("step").alias("total"))
+    blocks = blocks.select("root_id", "block", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("carried"))
+    upto = Window.partitionBy("root_id", "block").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = rows.withColumn("n", F.sum("step").over(upto)).filter("commit_id is not null").join(blocks, ["root_id", "block"])
+    return counted.select("commit_id", (F.col("n") + F.col("carried")).alias("n"))
+
+
+def with_descendants(commits: DataFrame, positions: DataFrame, starts: DataFrame) -> DataFrame:
+    """The commits in ``starts`` and all that descend from them through any parent: commit_id.
+
+    Descendants along first parents are ranges of positions, so a round is needed only
+    for each further merge that a line of descent enters through another parent.
+    """
+    merged = commits.select("commit_id", F.posexplode("parent_ids").alias("no", "parent_id")).filter("no > 0").drop("no")
+    tops = starts.select("commit_id")
+    while True:
+        below = ranges_over(positions, positions.join(tops, "commit_id", "left_semi"))
+        reached = materialize(below.filter("n > 0").select("commit_id"))
+        parents = reached.withColumnRenamed("commit_id", "parent_id")
+        entered = merged.join(parents, "parent_id", "left_semi").select("commit_id").distinct()
+        entered = materialize(entered.join(reached, "commit_id", "left_anti"))
+        if entered.isEmpty():
+            return reached
+        tops = materialize(tops.unionByName(entered))
+
+
 RANGES = "root_id string, path string, first long, last long, set_by string, blob_id string, mode string"
 _RANGES = pa.schema([(c.split()[0], pa.int64() if c.endswith("long") else pa.string()) for c in RANGES.split(", ")])
 

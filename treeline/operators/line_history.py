@@ -41,11 +41,13 @@ class LineHistory:
     path) with old_path, change_type, new_blob_id and new_mode; ``texts`` one content
     per blob_id. Only plain and executable files with a known text have lines. A file
     continues that of each parent at the same path or, for the first parent and a
-    renamed file, at the old one. Lines are numbered from 0.
+    renamed file, at the old one. Lines are numbered from 0. With ``first_parents_only``
+    a line that a merge brought in counts as introduced by the merge.
     """
 
-    def __init__(self, files: CommitFiles, changes: DataFrame, texts: DataFrame):
+    def __init__(self, files: CommitFiles, changes: DataFrame, texts: DataFrame, first_parents_only: bool = False):
         self.files, self.changes, self.texts = files, changes, texts
+        self.first_parents_only = first_parents_only
 
     @cached_property
     def sizes(self) -> DataFrame:
@@ -74,6 +76,8 @@ class LineHistory:
         (old, own, n: lines in common, by their first numbers).
         """
         parents = self.files.commits.select("commit_id", F.posexplode("parent_ids").alias("parent_no", "parent_id"))
+        if self.first_parents_only:
+            parents = parents.filter("parent_no = 0")
         asked = self.versions.join(parents, "commit_id").withColumn("old_path", F.when(F.col("parent_no") == 0, F.col("came_from")).otherwise(F.col("path")))
         found = self.files.states(asked.select(*VERSION, "blob_id", "n_lines", "parent_no", "parent_id", "old_path"), "parent_id", "old_path", "old_")
         found = materialize(self.is_text(found, "old_"))
