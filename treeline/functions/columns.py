@@ -55,7 +55,7 @@ def path_extension(path: str | Column) -> Column:
     '' when the name has no '.' or only a leading one.
     """
     name = F.regexp_extract(col(path), r"([^/]*)$", 1)
-    ext = F.regexp_extract(name, r"^.+\.([^.]*)$", 1)
+    ext = F.regexp_extract(name, r"(?s)^.+\.([^.]*)$", 1)
     return F.lower(ext)
 
 

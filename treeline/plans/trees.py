@@ -187,7 +187,7 @@ def link_and_submodule_report(spark: SparkSession, root: str) -> DataFrame:
     target = F.regexp_replace(F.col("content"), r"\n\z", "")
     links = links.select("repo_id", "path", F.lit("symlink").alias("kind"), target.alias("target"))
     links = links.withColumn(
-        "resolved", F.when(F.col("target").isNull(), F.lit(None).cast("string")).otherwise(_resolve_link(F.regexp_extract(F.col("path"), r"^(.*)/[^/]*$", 1), F.col("target")))
+        "resolved", F.when(F.col("target").isNull(), F.lit(None).cast("string")).otherwise(_resolve_link(F.regexp_extract(F.col("path"), r"(?s)^(.*)/[^/]*$", 1), F.col("target")))
     )
     present = tree.select("repo_id", F.col("path").alias("resolved"), F.lit(True).alias("exists"))
     links = links.join(present, ["repo_id", "resolved"], "left").select(
