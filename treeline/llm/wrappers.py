@@ -1,18 +1,19 @@
-"""Main text of web pages through wrappers inferred per host.
+"""Main text of web pages through wrappers inferred per host and template.
 
-Pages of one host come from a few templates. A wrapper is the template written as
+Pages of one host come from a few templates. A wrapper is a template written as
 a regular expression over page tokens without alternatives: elements in order,
 some optional, some repeated, with slots where the text differs. It grows page by
 page: aligning the next page with the wrapper turns every mismatch into an
 optional or repeated group or a text slot. The slots that hold the article are
-then chosen once for the host, and each page's text is read from them.
+then chosen once for the wrapper, and the text of all its pages is read from them.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterable, Iterator
+from collections import Counter
+from collections.abc import Iterator
 from difflib import SequenceMatcher
 from html.parser import HTMLParser
 
@@ -42,21 +43,24 @@ SKIPPED_NAMES = frozenset(
 COMMENT_NAMES = frozenset("comment comments disqus".split())
 #: An open element of a key is closed by a new element of its value.
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
-DEPTH = 60
+#: Elements nested deeper than this are kept only if they tell the article from other parts of the page.
+DEPTH = 40
 TEXT = "#"
 
 
 class Node:
     """A wrapper or page element: its label, children, and what is known of it."""
 
-    __slots__ = ("label", "kids", "optional", "repeated", "text", "chars", "linked")
+    __slots__ = ("label", "kids", "optional", "repeated", "text", "chars", "linked", "told")
 
-    def __init__(self, label: str, kids=(), optional=False, repeated=False, text=None, chars=0, linked=0):
+    def __init__(self, label: str, kids=(), optional=False, repeated=False, text=None, chars=0, linked=0, told=False):
         self.label, self.kids, self.optional, self.repeated = label, list(kids), optional, repeated
-        self.text, self.chars, self.linked = text, chars, linked
+        #: ``told``: on some page, most of the text in slots of this path is outside links.
+        self.text, self.chars, self.linked, self.told = text, chars, linked, told
 
     def dump(self) -> list:
-        return [self.label, [k.dump() for k in self.kids], self.optional, self.repeated, self.text, self.chars, self.linked]
+        kids = [k.dump() for k in self.kids]
+        return [self.label, kids, self.optional, self.repeated, self.text, self.chars, self.linked, self.told]
 
     @staticmethod
     def load(x: list) -> Node:
@@ -72,22 +76,40 @@ class Node:
         return f"({inner}){mark}" if mark else inner
 
 
+def _telling_labels(tag: str, names: set[str]) -> list[str]:
+    """What an element's tag and names say about the part of the page it is, as one label each."""
+    tags = [tag] if tag in SKIPPED or tag in ("article", "main", "header") else []
+    return tags + [f"div.{name}" for name in sorted(names & (SKIPPED_NAMES | {"main"}))]
+
+
 class _Parser(HTMLParser):
-    """Builds a page's tree of block elements, with running text as leaves."""
+    """Builds a page's tree of block elements, with running text as leaves.
+
+    The tree has a bounded depth. Of the elements below ``DEPTH``, those that mark an
+    article, a menu and the like get a node, each kind once; the text of all others
+    goes to the node around them.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = Node("page")
-        self.open = [self.root]
-        self.beyond = self.links = self.linked = 0
+        #: Open elements: tag, the node that takes their text, and the kinds of deep elements around them.
+        self.open: list[tuple[str, Node, frozenset[str]]] = [("", self.root, frozenset())]
+        self.count: Counter[str] = Counter()
+        self.links = self.linked = 0
         self.said: list[str] = []
 
     def end_block(self) -> None:
         text = " ".join("".join(self.said).split())
         if text:
-            self.open[-1].kids.append(Node(TEXT, text=text, chars=len(text), linked=min(self.linked, len(text))))
+            self.open[-1][1].kids.append(Node(TEXT, text=text, chars=len(text), linked=min(self.linked, len(text))))
         self.said, self.linked = [], 0
 
+    def close_last(self) -> str:
+        tag = self.open.pop()[0]
+        self.count[tag] -= 1
+        return tag
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in INLINE:
             self.links += tag == "a"
@@ -96,34 +118,32 @@ class _Parser(HTMLParser):
             return
         self.end_block()
         self.links = 0
-        top = self.open[-1].label.split(".")[0]
-        if len(self.open) > 1 and (top == "p" or tag in CLOSED_BY.get(top, ())):
-            self.open.pop()
-            if top in ("td", "th") and tag == "tr" and self.open[-1].label.split(".")[0] == "tr":
-                self.open.pop()
+        top = self.open[-1][0]
+        if top == "p" or tag in CLOSED_BY.get(top, ()):
+            self.close_last()
+            if top in ("td", "th") and tag == "tr" and self.open[-1][0] == "tr":
+                self.close_last()
         if tag in VOID:
             return
-        if len(self.open) > DEPTH:
-            self.beyond += 1
-            return
-        names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()
-        label = ".".join([tag, *sorted(set(re.findall(r"[^\W\d_]+", names)))])
-        node = Node(label)
-        self.open[-1].kids.append(node)
-        self.open.append(node)
+        _, node, kinds = self.open[-1]
+        names = set(re.findall(r"[^\W\d_]+", " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()))
+        deep = len(self.open) > DEPTH
+        for label in _telling_labels(tag, names) if deep else [".".join([tag, *sorted(names)])]:
+            if label not in kinds:
+                node.kids.append(Node(label))
+                node = node.kids[-1]
+                kinds = kinds | {label} if deep else kinds
+        self.open.append((tag, node, kinds))
+        self.count[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if tag in INLINE:
             self.links = max(0, self.links - (tag == "a"))
             return
         self.end_block()
-        if self.beyond:
-            self.beyond -= 1
-            return
-        for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i].label.split(".")[0] == tag:
-                del self.open[i:]
-                break
+        if self.count[tag]:
+            while self.close_last() != tag:
+                pass
 
     def handle_data(self, data: str) -> None:
         self.said.append(data)
@@ -150,6 +170,7 @@ def merge(a: Node, b: Node) -> Node:
         a.text if a.text == b.text else None,
         a.chars + b.chars,
         a.linked + b.linked,
+        a.told or b.told,
     )
 
 
@@ -248,79 +269,126 @@ def spared_elements(found: list[tuple[str, Node]]) -> frozenset[str]:
     return frozenset(at for at, chars in held.items() if (least[at] == 0 if mains else chars > least[at] * total))
 
 
-def article_slots(wrapper: Node) -> list[str]:
-    """Paths of the slots that hold the article.
+def article_elements(found: list[tuple[str, Node]]) -> list[str]:
+    """Paths of the elements that hold the article, given all slots outside other parts of the page.
 
-    These are the slots in an article or main element. For pages without one, they
-    are those in the deepest element that holds most of the host's unlinked text.
+    These are the outermost article and main elements. Without any, it is the
+    deepest element that holds most of the unlinked text.
     """
-    held: dict[str, list[int]] = {}
-    found = list(slots(wrapper))
-    spared = spared_elements(found)
+    marked = set()
+    for path in {path for path, _ in found}:
+        labels = path.split("/")
+        first = next((i for i, label in enumerate(labels) if _is_article(label)), None)
+        if first is not None:
+            marked.add("/".join(labels[: first + 1]))
+    if marked:
+        return sorted(marked)
+    told = {path for path, slot in found if slot.told}
+    if not told:
+        return []
+    plain: Counter[str] = Counter()
     for path, slot in found:
-        if not _is_skipped(path, spared):
-            sums = held.setdefault(path, [0, 0])
-            sums[0] += slot.chars
-            sums[1] += slot.linked
-    marked = [p for p in held if _is_article(p)]
-    rest = {p: c for p, (c, linked) in held.items() if not _is_article(p) and 2 * linked <= c}
-    root, total = "", sum(rest.values())
+        plain[path] += slot.chars - slot.linked
+    root, total = "", sum(plain.values())
     while True:
-        below: dict[str, int] = {}
-        for path, chars in rest.items():
+        below: Counter[str] = Counter()
+        for path, chars in plain.items():
             if path.startswith(f"{root}/"):
-                child = root + "/" + path[len(root) + 1 :].split("/")[0]
-                below[child] = below.get(child, 0) + chars
+                below[root + "/" + path[len(root) + 1 :].split("/")[0]] += chars
         best = max(below, key=below.__getitem__, default=None)
-        if best is None or below[best] < 0.7 * total or best in rest:
-            break
+        if best is None or 10 * below[best] < 7 * total or best in told:
+            return [root]
         root = best
-    return marked + [p for p in rest if p == root or p.startswith(f"{root}/")]
 
 
-def read_article(html: str, chosen: Iterable[str]) -> str:
-    """The text of a page in the chosen slots, a line for each block.
+def article_slots(wrapper: Node) -> list[str]:
+    """Paths of the slots that hold the article; outside article and main elements, none that only ever hold links."""
+    found = list(slots(wrapper))
+    spared = spared_elements(found)
+    skipped = {path: _is_skipped(path, spared) for path, _ in found}
+    found = [(path, slot) for path, slot in found if not skipped[path]]
+    within = article_elements(found)
+    paths = {path for path, slot in found if slot.told or _is_article(path)}
+    return sorted(path for path in paths if any(f"{path}/".startswith(f"{element}/") for element in within))
+
 
-    A page with text in none of them has another layout than most pages of its
-    host, so its slots are chosen from its own tree.
+def template_of(page: Node) -> str:
+    """The name of the template that a page follows: the elements that seem to hold its article.
+
+    Pages whose articles lie in the same elements share a wrapper. All sums that
+    choose these elements are additive, so a wrapper chooses those of its pages, and no
+    page loses its article to pages of another layout. Also notes in the page's slots
+    whether they hold more than links.
     """
-    page = parse(html)
     found = list(slots(page))
+    plain: Counter[str] = Counter()
+    for path, slot in found:
+        plain[path] += slot.chars - 2 * slot.linked
+    for path, slot in found:
+        slot.told = plain[path] >= 0
     spared = spared_elements(found)
-    kept = {path for path, _ in found if not _is_skipped(path, spared)}
-    # Readers' comments may be article elements too; only those outside skipped parts mark the article.
-    marked = {path for path in kept if _is_article(path)}
-    wanted = marked or {path for path in chosen if not _is_article(path)}
-    if wanted.isdisjoint(path for path, _ in found):
-        wanted = set(article_slots(page))
-    return "\n".join(slot.text for path, slot in found if path in wanted)
+    skipped = {path: _is_skipped(path, spared) for path in plain}
+    within = article_elements([(path, slot) for path, slot in found if not skipped[path]])
+    has_main = any("main" in (label.split(".")[0] for label in path.split("/")) for path in plain)
+    return json.dumps([has_main, *within])
 
 
 def _host(url):
     return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
 
 
-def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """One wrapper per host from all of its pages.
+def _outside_skipped_elements(path: str) -> bool:
+    return SKIPPED.isdisjoint(label.split(".")[0] for label in path.split("/"))
 
-    Each task merges the pages it reads into one wrapper per host, and those are
-    merged in two steps, so a host may have any share of the pages.
 
-    Result: host, wrapper (nodes as JSON), expression (the wrapper in readable
-    form), article (paths of the slots that hold the article).
+def parse_pages(pages: DataFrame) -> DataFrame:
+    """Parse every page once, into its text slots and a share of its template's wrapper.
+
+    Result: a row for each page (page_id, url, host, template, and the paths and texts of
+    its slots, in page order), and for each task and template a row with the wrapper of the pages
+    that the task read (host, template, part, wrapper).
     """
+    kind = pages.schema["page_id"].dataType.simpleString()
 
-    def infer(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def parse_all(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyspark import TaskContext
 
-        found: dict[str, Node] = {}
+        wrappers: dict[tuple[str, str], Node] = {}
         for frame in frames:
+            templates, paths, texts = [], [], []
             for host, html in zip(frame["host"], frame["html"]):
-                page = folded(parse(html))
-                found[host] = merge(found[host], page) if host in found else page
-        if found:
-            wrappers = [json.dumps(w.dump()) for w in found.values()]
-            yield pd.DataFrame({"host": list(found), "part": TaskContext.get().partitionId() % 256, "wrapper": wrappers})
+                page = parse(html)
+                template = template_of(page)
+                found = [(path, slot.text) for path, slot in slots(page) if _outside_skipped_elements(path)]
+                templates.append(template)
+                paths.append([path for path, _ in found])
+                texts.append([text for _, text in found])
+                page, key = folded(page), (host, template)
+                wrappers[key] = merge(wrappers[key], page) if key in wrappers else page
+            yield frame[["page_id", "url", "host"]].assign(template=templates, path=paths, text=texts, part=None, wrapper=None)
+        if wrappers:
+            hosts, templates = zip(*wrappers)
+            rows = pd.DataFrame({"page_id": None, "url": None, "host": hosts, "template": templates, "path": None, "text": None})
+            part = TaskContext.get().partitionId() % 256
+            yield rows.assign(part=part, wrapper=[json.dumps(w.dump()) for w in wrappers.values()])
+
+    return pages.select(
+        "page_id", "url", _host(F.col("url")).alias("host"), F.coalesce("html", F.lit("")).alias("html")
+    ).mapInPandas(
+        parse_all,
+        f"page_id {kind}, url string, host string, template string, path array<string>, text array<string>, part int, wrapper string",
+    )
+
+
+def infer_wrappers(parsed: DataFrame) -> DataFrame:
+    """One wrapper per host and template from all of its pages, given the result of ``parse_pages``.
+
+    The wrappers that tasks made of their own pages are merged in two steps, so a host
+    may have any share of the pages.
+
+    Result: host, template, wrapper (nodes as JSON), expression (the wrapper in readable
+    form), article (paths of the slots that hold the article).
+    """
 
     def join(rows: pd.DataFrame) -> pd.DataFrame:
         first, *others = (Node.load(json.loads(x)) for x in rows["wrapper"].sort_values())
@@ -330,12 +398,21 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
             wrapper=json.dumps(first.dump()), expression=str(first), article=[article_slots(first)]
         )
 
-    partial = pages.select(_host(F.col("url")).alias("host"), F.coalesce("html", F.lit("")).alias("html")).mapInPandas(
-        infer, "host string, part int, wrapper string"
+    schema = "host string, template string, part int, wrapper string, expression string, article array<string>"
+    partial = parsed.filter(F.col("wrapper").isNotNull()).select("host", "template", "part", "wrapper")
+    some = partial.groupBy("host", "template", "part").applyInPandas(join, schema)
+    return some.groupBy("host", "template").applyInPandas(join, schema).drop("part")
+
+
+def read_articles(parsed: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """The text of each parsed page in the article slots of its wrapper, a line for each block."""
+    chosen = F.filter(F.arrays_zip("path", "text"), lambda slot: F.array_contains("article", slot["path"]))
+    return (
+        parsed.filter(F.col("wrapper").isNull())
+        .select("page_id", "url", "host", "template", "path", "text")
+        .join(wrappers.select("host", "template", "article"), ["host", "template"])
+        .select("page_id", "url", F.array_join(F.transform(chosen, lambda slot: slot["text"]), "\n").alias("text"))
     )
-    schema = "host string, part int, wrapper string, expression string, article array<string>"
-    some = partial.groupBy("host", "part").applyInPandas(join, schema)
-    return some.groupBy("host").applyInPandas(join, schema).drop("part")
 
 
 def extract_articles(pages: DataFrame) -> DataFrame:
@@ -346,26 +423,14 @@ def extract_articles(pages: DataFrame) -> DataFrame:
     a block becomes one space, and blocks are joined by a line break.
 
     ``pages`` needs page_id, url and html; other columns are ignored. A null or
-    empty page has empty text. Pages without a host in their url share one wrapper.
+    empty page has empty text. Pages without a host in their url count as one host.
     Repeated rows get equal texts. An empty table gives an empty result.
 
     Result: page_id, url, text.
     """
-    chosen = StepTables(pages.sparkSession, "wrappers").write(infer_wrappers(pages).select("host", "article"), "hosts")
-    kind = pages.schema["page_id"].dataType.simpleString()
-
-    def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            if len(frame):
-                text = [read_article(html, article) for html, article in zip(frame["html"], frame["article"])]
-                yield frame[["page_id", "url"]].assign(text=text)
-
-    return (
-        pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), _host(F.col("url")).alias("host"))
-        .join(chosen, "host")
-        .select("page_id", "url", "html", "article")
-        .mapInPandas(read, f"page_id {kind}, url string, text string")
-    )
+    steps = StepTables(pages.sparkSession, "wrappers")
+    parsed = steps.write(parse_pages(pages), "parsed")
+    return read_articles(parsed, steps.write(infer_wrappers(parsed), "wrappers"))
 
 
 def article_text_of_pages(spark: SparkSession, root: str) -> DataFrame:
