@@ -11,9 +11,7 @@ back. With them
 * ancestry through all parents runs in rounds: each round enumerates the
   first-parent chains of the commits found so far and stops at commits
   already visited, and the next round starts from the other parents of the
-  merges it found. Rounds follow merge nesting, not history length;
-* longest-path labels (generation numbers) are max-plus doubling over the
-  same tables.
+  merges it found. Rounds follow merge nesting, not history length.
 
 Every loop writes its state as a table in the session's shared checkpoint
 folder and reads it back, which cuts the lineage and survives lost executors.
@@ -192,54 +190,6 @@ class CommitGraph:
         )
         return visited.unionByName(leaves).unionByName(unknown_starts).distinct()
 
-    # ------------------------------------------------------- generation numbers
-    def generation_numbers(self) -> DataFrame:
-        """Length of the longest ancestry chain of every commit with a row.
-
-        ``generation = 1`` for a commit without known parents, else one more
-        than the largest generation of its known parents. Along first parents
-        this is a max-plus prefix, computed by doubling; merges feed in the
-        generations of their other parents, and rounds repeat until no label
-        changes. Result: key..., generation.
-        """
-        other = self.links.filter((F.col("pos") >= 1) & F.col("known")).select(
-            *self.scope, "commit_id", F.col("parent_id").alias("anc")
-        )
-        gen = None
-        while True:
-            if gen is None:
-                base = self.nodes.select(*self.key, F.lit(1).cast("long").alias("b"))
-            else:
-                parent_gen = gen.select(*self.scope, F.col("commit_id").alias("anc"), F.col("generation").alias("pg"))
-                best = other.join(parent_gen, [*self.scope, "anc"]).groupBy(*self.key).agg(F.max("pg").alias("pg"))
-                base = self.nodes.select(*self.key).join(best, self.key, "left").select(
-                    *self.key, (F.coalesce(F.col("pg"), F.lit(0)) + 1).alias("b")
-                )
-            m = materialize(base.withColumnRenamed("b", "m"))
-            level = 0
-            while True:
-                jt = self.jump(level)
-                if jt is None:
-                    break
-                far = m.select(*self.scope, F.col("commit_id").alias("anc"), F.col("m").alias("m_far"))
-                reach = jt.join(far, [*self.scope, "anc"]).select(
-                    *self.key, (F.col("m_far") + F.lit(1 << level)).alias("m_far")
-                )
-                m = materialize(
-                    m.join(reach, self.key, "left").select(
-                        *self.key, F.greatest(F.col("m"), F.coalesce(F.col("m_far"), F.col("m"))).alias("m")
-                    )
-                )
-                level += 1
-            new_gen = m.withColumnRenamed("m", "generation")
-            if gen is not None:
-                changed = new_gen.join(gen.withColumnRenamed("generation", "old"), self.key).filter(
-                    F.col("generation") != F.col("old")
-                )
-                if changed.isEmpty():
-                    return new_gen
-            gen = new_gen
-
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node of its connected component.
