@@ -75,3 +75,22 @@ def test_commits_on_the_default_branch_are_not_walked(compared):
     line, frame, _ = compared
     tops, beside = line.compare(frame.filter("repo_id = 3"), ["n"])
     assert (tops.count(), beside.count()) == (LINE - 200, 0)
+
+
+def test_the_longest_line_is_found_without_heads(spark, compared):
+    _, frame, pairs = compared
+    commits = spark.createDataFrame([(*k, v) for k, v in PARENTS.items()], "repo_id long, commit_id string, parent_ids array<string>")
+    line = MainLine(commits)
+    tops, beside = line.compare(frame.filter("repo_id = 3"), ["n"])
+    assert (tops.count(), beside.count()) == (LINE - 200, 0)
+    want = {n: (len(reached(r, a) - reached(r, b)), len(reached(r, b) - reached(r, a))) for n, r, a, b in pairs}
+    assert {x["n"]: (x["first_only"], x["second_only"]) for x in line.count_differences(frame, ["n"]).collect()} == want
+
+    def length(repo: int, commit: str) -> int:
+        n = 0
+        while commit:
+            n, commit = n + 1, next(iter(PARENTS.get((repo, commit), [])), None)
+        return n
+
+    on_line = {x["repo_id"]: x["count"] for x in line.entries.filter("on_line").groupBy("repo_id").count().collect()}
+    assert on_line == {repo: max(length(*k) for k in PARENTS if k[0] == repo) for repo in (1, 2, 3)}
