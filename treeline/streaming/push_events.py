@@ -22,13 +22,17 @@ from treeline.sources.tables import SCHEMAS, table_path
 from treeline.streaming.updates import read_update_log, run_update_stream
 
 
-def event_stream(spark: SparkSession, source: str, files_per_trigger: int = 1) -> DataFrame:
-    """Push events read as a stream from parquet files at ``source``: a folder, a glob or one file."""
+def event_stream(spark: SparkSession, source: str, batch_bytes: int = 1 << 30) -> DataFrame:
+    """Push events read as a stream from parquet files at ``source``: a folder, a glob or one file.
+
+    A batch takes files, in order of their age, up to ``batch_bytes``. Each batch opens the state of
+    all events, so batches follow the size of what has arrived, not its number of files.
+    """
     if source.endswith(".parquet"):
         # The file source watches folders or glob patterns; a pattern that
         # matches only this file reads a single-file table as a stream.
         source = f"{source[:-1]}[{source[-1]}]"
-    return spark.readStream.schema(SCHEMAS["ref_updates"]).option("maxFilesPerTrigger", files_per_trigger).parquet(source)
+    return spark.readStream.schema(SCHEMAS["ref_updates"]).option("maxBytesPerTrigger", batch_bytes).parquet(source)
 
 
 # ---------------------------------------------------------------- event state
