@@ -47,10 +47,9 @@ def read_update_log(spark: SparkSession, folder: str, keys: list[str], schema) -
     parts = _committed(spark, folder)
     if not parts:
         return spark.createDataFrame([], schema)
-    frames = [spark.read.schema(schema).parquet(p).withColumn("_batch", F.lit(b)) for b, p in parts]
-    rows = frames[0]
-    for f in frames[1:]:
-        rows = rows.unionByName(f)
+    # One scan of all batches: a long log needs no longer plan than a short one.
+    batch = F.regexp_extract(F.col("_metadata.file_path"), r"/batch-(\d+)-[0-9a-f]+/[^/]*$", 1).cast("long")
+    rows = spark.read.schema(schema).parquet(*(p for _, p in parts)).withColumn("_batch", batch)
     w = Window.partitionBy(*keys).orderBy(F.col("_batch").desc())
     return rows.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn", "_batch")
 
