@@ -79,3 +79,12 @@ def test_files_of_commits_are_those_of_a_replay(spark):
         assert sorted((r.n, r.path, r.old and tuple(r.old), r.new and tuple(r.new)) for r in changed) == sorted(
             (n, p, tree(a).get(p), tree(b).get(p)) for n, a, b in pairs for p in {*tree(a), *tree(b)} if tree(a).get(p) != tree(b).get(p)
         )
+
+
+def test_side_branches_lie_next_to_where_they_began(spark):
+    # A long line with a side branch off every tenth commit, named so that half of them sort behind the line.
+    parents = {f"m{i:03}": [f"m{i - 1:03}"] if i else [] for i in range(200)}
+    parents |= {f"{'az'[i // 10 % 2]}{i:03}": [f"m{i:03}"] for i in range(0, 190, 10)}
+    commits = spark.createDataFrame(list(parents.items()), "commit_id string, parent_ids array<string>")
+    at = {r.commit_id: r.first for r in forest_positions(commits).collect()}
+    assert max(at[c] - at[above[0]] for c, above in parents.items() if above) == 2
