@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from treeline.operators.mainline import MainLine
 
@@ -71,6 +72,13 @@ def test_best_common_ancestors(compared):
     assert sorted((x["n"], x["commit_id"]) for x in line.best_common(frame, ["n"]).collect()) == sorted(want)
 
 
+def test_whole_ancestries(compared):
+    line, frame, pairs = compared
+    want = sorted((n, c) for n, r, a, _ in pairs for c in reached(r, a))
+    got = line.ancestries(frame.select("n", "repo_id", F.col("first_id").alias("commit_id")), ["n"]).collect()
+    assert sorted((x["n"], x["commit_id"]) for x in got) == want
+
+
 def test_commits_on_the_default_branch_are_not_walked(compared):
     line, frame, _ = compared
     tops, beside = line.compare(frame.filter("repo_id = 3"), ["n"])

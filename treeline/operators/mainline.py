@@ -22,6 +22,8 @@ from treeline.operators.graph import CommitGraph, materialize
 KEY = ["repo_id", "commit_id"]
 #: Positions whose commits are counted up together.
 POSITIONS = 10_000
+#: Positions whose commits are listed together, for all ancestries that reach them.
+LISTED = 1_000
 
 
 def smallest_labels(graph: CommitGraph, starts: DataFrame) -> DataFrame:
@@ -193,6 +195,23 @@ class MainLine:
         )
         return along.unionByName(beside.filter(F.col("in_first") & ~F.col("in_second")).select(*ids, "commit_id"))
 
+    def ancestries(self, starts: DataFrame, qid: Sequence[str]) -> DataFrame:
+        """Every commit that the starts of each ``qid`` reach, themselves included: qid..., repo_id, commit_id.
+
+        ``starts`` has the ``qid`` columns, repo_id and commit_id. What lies along the main
+        line is listed by the join that finds it, so the members aren't shuffled.
+        """
+        ids = [*qid, "repo_id"]
+        met = materialize(self.side.ancestors(starts, qid).join(self.entries, KEY, "left"))
+        tops = materialize(met.filter("on_line").groupBy(*ids).agg(F.max("position").alias("top")))
+        stretch = lambda position: F.floor(F.col(position) / LISTED)
+        lowest = self.entries.groupBy("repo_id").agg(F.min("position").alias("lowest"))
+        wanted = tops.join(lowest, "repo_id").withColumn("stretch", F.explode(F.sequence(stretch("lowest"), stretch("top"))))
+        listed = self.entries.select(*KEY, "position", stretch("position").alias("stretch"))
+        along = wanted.join(listed, ["repo_id", "stretch"]).filter("position <= top")
+        beside = met.filter(~F.coalesce("on_line", F.lit(False))).join(tops, ids, "left").filter(~_up_to("top"))
+        return along.select(*ids, "commit_id").unionByName(beside.select(*ids, "commit_id"))
+
     def best_common(self, pairs: DataFrame, qid: Sequence[str]) -> DataFrame:
         """The common ancestors of each pair that no other common ancestor descends from: qid..., repo_id, commit_id."""
         ids = [*qid, "repo_id"]
