@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
+from treeline.operators import forest
 from treeline.operators.forest import CommitFiles, forest_positions
 
 
@@ -88,3 +91,25 @@ def test_side_branches_lie_next_to_where_they_began(spark):
     commits = spark.createDataFrame(list(parents.items()), "commit_id string, parent_ids array<string>")
     at = {r.commit_id: r.first for r in forest_positions(commits).collect()}
     assert max(at[c] - at[above[0]] for c, above in parents.items() if above) == 2
+
+
+@pytest.mark.parametrize("by_time", [True, False])
+def test_positions_do_not_depend_on_how_commits_are_dealt(spark, monkeypatch, by_time):
+    parents, _ = made_up_history(3)
+    rows = [(c, above, n) for n, (c, above) in enumerate(parents.items())]
+    commits = spark.createDataFrame(rows, "commit_id string, parent_ids array<string>, committed_at long")
+    commits = commits if by_time else commits.drop("committed_at")
+    whole = {tuple(r) for r in forest_positions(commits).collect()}
+    monkeypatch.setattr(forest, "STRETCH", 40)
+    assert {tuple(r) for r in forest_positions(commits).collect()} == whole
+
+
+def test_a_long_history_takes_few_steps(spark, monkeypatch):
+    """A straight line in two stretches is put together at one place, however long it is."""
+    written = []
+    monkeypatch.setattr(forest, "materialize", lambda df, write=forest.materialize: written.append(1) or write(df))
+    monkeypatch.setattr(forest, "STRETCH", 1000)
+    rows = [(f"c{i}", [f"c{i - 1}"] if i else [], i) for i in range(2000)]
+    got = forest_positions(spark.createDataFrame(rows, "commit_id string, parent_ids array<string>, committed_at long"))
+    assert {(r.commit_id, r.root_id, r.depth, r.first, r.last) for r in got.collect()} == {(f"c{i}", "c0", i, i, 1999) for i in range(2000)}
+    assert len(written) < 12
