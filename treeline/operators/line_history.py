@@ -20,6 +20,7 @@ from treeline.functions.columns import MODE_EXECUTABLE, MODE_FILE, content_lines
 from treeline.functions.lines import first_longest_match, split_lines
 from treeline.operators.forest import CommitFiles
 from treeline.operators.graph import materialize
+from treeline.operators.trees import file_touches
 
 VERSION = ["commit_id", "path"]
 _RUNS = "array<struct<old:int,own:int,n:int>>"
@@ -37,50 +38,70 @@ def _match(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 class LineHistory:
     """Lines of text files followed back to the commits that introduced them.
 
-    ``files`` gives the files of commits; ``changes`` holds one row per (commit_id,
-    path) with old_path, change_type, new_blob_id and new_mode; ``texts`` one content
-    per blob_id. Only plain and executable files with a known text have lines. A file
-    continues that of each parent at the same path or, for the first parent and a
-    renamed file, at the old one. Lines are numbered from 0. With ``first_parents_only``
-    a line that a merge brought in counts as introduced by the merge.
+    ``commits`` holds one row per commit_id as ``forest_positions`` takes them; ``changes``
+    one row per (commit_id, path) with old_path, change_type, new_blob_id and new_mode;
+    ``texts`` the content of each blob_id, of which copies may come. Only plain and executable
+    files with a known text have lines. A file continues that of each parent at the same path
+    or, for the first parent and a renamed file, at the old one. Lines are numbered from 0.
+    With ``first_parents_only`` a line that a merge brought in counts as introduced by the merge.
+
+    Versions have numbers, and all steps go by these instead of commit ids and paths.
     """
 
-    def __init__(self, files: CommitFiles, changes: DataFrame, texts: DataFrame, first_parents_only: bool = False):
-        self.files, self.changes, self.texts = files, changes, texts
+    def __init__(self, commits: DataFrame, changes: DataFrame, texts: DataFrame, first_parents_only: bool = False):
+        self.commits, self.changes = commits, changes
         self.first_parents_only = first_parents_only
+        self._copies = texts
+        self.texts = texts.select("blob_id", "content").dropDuplicates(["blob_id"])
 
     @cached_property
-    def sizes(self) -> DataFrame:
-        """Number of lines of every text: blob_id, n_lines."""
-        return materialize(self.texts.select("blob_id", F.size(content_lines("content")).alias("n_lines")))
-
-    def is_text(self, df: DataFrame, prefix: str = "") -> DataFrame:
-        """The rows whose mode and blob id name a text file, with ``n_lines``."""
-        sizes = self.sizes.select(F.col("blob_id").alias(f"{prefix}blob_id"), F.col("n_lines").alias(f"{prefix}n_lines"))
-        return df.filter(F.col(f"{prefix}mode").isin(MODE_FILE, MODE_EXECUTABLE)).join(sizes, f"{prefix}blob_id")
+    def numbered(self) -> DataFrame:
+        """Every change, with the number of the version that it sets, its blob_id and n_lines; no number if that is no text."""
+        sizes = self._copies.select("blob_id", F.size(content_lines("content")).alias("n_lines")).distinct()
+        is_file = F.col("change_type").isin("A", "M", "R", "T") & F.col("new_mode").isin(MODE_FILE, MODE_EXECUTABLE) & F.col("new_blob_id").isNotNull()
+        # Other changes have a key of their own that matches nothing, so that they don't all meet in one task.
+        blob_id = F.when(is_file, F.col("new_blob_id")).otherwise(F.concat(F.lit("none "), "commit_id"))
+        rows = self.changes.select(*VERSION, "old_path", "change_type", blob_id.alias("blob_id")).join(sizes, "blob_id", "left")
+        return materialize(rows.withColumn("version", F.when(F.col("n_lines").isNotNull(), F.monotonically_increasing_id())))
 
     @cached_property
     def versions(self) -> DataFrame:
-        """Every version: commit_id, path, blob_id, n_lines, came_from (its path in the first parent)."""
+        """Every version: version, commit_id, path, blob_id, n_lines, came_from (its path in the first parent)."""
         renamed = (F.col("change_type") == "R") & F.col("old_path").isNotNull()
-        sets = self.changes.filter(F.col("change_type").isin("A", "M", "R", "T")).select(
-            *VERSION, F.col("new_blob_id").alias("blob_id"), F.col("new_mode").alias("mode"), F.when(renamed, F.col("old_path")).otherwise(F.col("path")).alias("came_from")
-        )
-        return materialize(self.is_text(sets).select(*VERSION, "blob_id", "n_lines", "came_from"))
+        came_from = F.when(renamed, F.col("old_path")).otherwise(F.col("path")).alias("came_from")
+        return self.numbered.filter("version is not null").select("version", *VERSION, "blob_id", "n_lines", came_from)
+
+    @cached_property
+    def files(self) -> CommitFiles:
+        """The files of every commit, with the number of the version in place of the blob id; null for what is no text."""
+        named = self.numbered.withColumn("new_blob_id", F.col("version").cast("string")).withColumn("new_mode", F.lit(None).cast("string"))
+        return CommitFiles(self.commits, file_touches(named))
+
+    def trees_of(self, heads: DataFrame) -> DataFrame:
+        """Each row of ``heads`` with every text file of its commit_id: the columns of ``heads``, path, version."""
+        found = self.files.trees_of(heads).filter("blob_id is not null")
+        return found.select(*heads.columns, "path", F.col("blob_id").cast("long").alias("version"))
+
+    def versions_at(self, points: DataFrame, commit: str, path: str) -> DataFrame:
+        """Add to each point ``old_version``, the text file that its commit has at its path; points without one are dropped."""
+        found = self.files.states(points, commit, path, "old_").filter("old_blob_id is not null")
+        return found.select(*points.columns, F.col("old_blob_id").cast("long").alias("old_version"))
 
     @cached_property
     def matches(self) -> DataFrame:
         """What a version has in common with that of a parent.
 
-        commit_id, path, parent_no, old_commit_id, old_path (the parent's version), runs
-        (old, own, n: lines in common, by their first numbers).
+        version, parent_no, old_version (the parent's), runs (old, own, n: lines in common,
+        by their first numbers).
         """
-        parents = self.files.commits.select("commit_id", F.posexplode("parent_ids").alias("parent_no", "parent_id"))
+        parents = self.commits.select("commit_id", F.posexplode("parent_ids").alias("parent_no", "parent_id"))
         if self.first_parents_only:
             parents = parents.filter("parent_no = 0")
         asked = self.versions.join(parents, "commit_id").withColumn("old_path", F.when(F.col("parent_no") == 0, F.col("came_from")).otherwise(F.col("path")))
-        found = self.files.states(asked.select(*VERSION, "blob_id", "n_lines", "parent_no", "parent_id", "old_path"), "parent_id", "old_path", "old_")
-        found = materialize(self.is_text(found, "old_"))
+        found = self.versions_at(asked.select("version", "parent_no", "parent_id", "old_path"), "parent_id", "old_path")
+        old = self.versions.select(F.col("version").alias("old_version"), F.col("blob_id").alias("old_blob_id"))
+        found = found.select("version", "parent_no", "old_version").join(self.versions.select("version", "blob_id", "n_lines"), "version")
+        found = materialize(found.join(old, "old_version"))
         # Contents are compared once, however many commits change one into the other.
         pairs = found.filter("old_blob_id != blob_id").select("old_blob_id", "blob_id").distinct()
         old = self.texts.select(F.col("blob_id").alias("old_blob_id"), F.col("content").alias("old_text"))
@@ -88,11 +109,7 @@ class LineHistory:
         matched = materialize(matched.mapInPandas(_match, f"old_blob_id string, blob_id string, runs {_RUNS}"))
         whole = F.array(F.struct(F.lit(0).alias("old"), F.lit(0).alias("own"), F.col("n_lines").alias("n")))
         runs = F.when(F.col("old_blob_id") == F.col("blob_id"), whole).otherwise(F.col("runs")).cast(_RUNS)
-        return materialize(
-            found.join(matched, ["old_blob_id", "blob_id"], "left").select(
-                *VERSION, "parent_no", F.col("old_set_by").alias("old_commit_id"), "old_path", runs.alias("runs")
-            )
-        )
+        return materialize(found.join(matched, ["old_blob_id", "blob_id"], "left").select("version", "parent_no", "old_version", runs.alias("runs")))
 
     def _pieces(self) -> DataFrame:
         """Each version cut into stretches of lines that come from one place: the first parent that has them."""
@@ -100,7 +117,7 @@ class LineHistory:
         def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 rows = []
-                for commit, path, size, sources in zip(batch["commit_id"], batch["path"], batch["n_lines"], batch["sources"]):
+                for version, size, sources in zip(batch["version"], batch["n_lines"], batch["sources"]):
                     free = [(0, size)]
                     for source in sorted(sources if sources is not None else [], key=lambda s: s["parent_no"]):
                         rest = []
@@ -117,40 +134,43 @@ class LineHistory:
                                     rest.append((start, run[0]))
                                     start = run[0]
                                 upto = min(end, run[1])
-                                rows.append((commit, path, start, upto - start, None, source["old_commit_id"], source["old_path"], run[2] + start - run[0]))
+                                rows.append((version, start, upto - start, None, source["old_version"], run[2] + start - run[0]))
                                 start = upto
                         free = rest
-                    rows += [(commit, path, start, end - start, commit, None, None, None) for start, end in free if end > start]
-                out = pd.DataFrame(rows, columns=["commit_id", "path", "start", "n", "origin_id", "to_commit", "to_path", "to_start"])
-                yield out.astype({"to_start": "Int64"})
+                    rows += [(version, start, end - start, version, None, None) for start, end in free if end > start]
+                yield pd.DataFrame(rows, columns=["version", "start", "n", "origin", "to_version", "to_start"], dtype="Int64")
 
-        source = F.struct("parent_no", "old_commit_id", "old_path", "runs")
-        sources = self.matches.groupBy(*VERSION).agg(F.collect_list(source).alias("sources"))
-        rows = self.versions.select(*VERSION, "n_lines").join(sources, VERSION, "left")
-        return rows.mapInPandas(cut, "commit_id string, path string, start long, n long, origin_id string, to_commit string, to_path string, to_start long")
+        source = F.struct("parent_no", "old_version", "runs")
+        sources = self.matches.groupBy("version").agg(F.collect_list(source).alias("sources"))
+        rows = self.versions.select("version", "n_lines").join(sources, "version", "left")
+        return rows.mapInPandas(cut, "version long, start long, n long, origin long, to_version long, to_start long")
 
     @cached_property
     def origins(self) -> DataFrame:
-        """The commit that introduced each stretch of lines of every version: commit_id, path, start, n, origin_id."""
+        """The version that introduced each stretch of lines of every version: version, start, n, origin."""
         pieces = materialize(self._pieces())
-        done = pieces.filter("origin_id is not null")
-        while not (open_ := pieces.filter("origin_id is null")).isEmpty():
+        done = pieces.filter("origin is not null")
+        while not (open_ := pieces.filter("origin is null")).isEmpty():
             there = pieces.select(
-                F.col("commit_id").alias("to_commit"),
-                F.col("path").alias("to_path"),
-                F.struct("start", "n", "origin_id", "to_commit", "to_path", "to_start").alias("next"),
+                F.col("version").alias("to_version"),
+                F.struct("start", "n", "origin", "to_version", "to_start").alias("next"),
             )
             low = F.greatest("to_start", "next.start")
             high = F.least(F.col("to_start") + F.col("n"), F.col("next.start") + F.col("next.n"))
-            moved = open_.join(there, ["to_commit", "to_path"]).filter(low < high).select(
-                *VERSION,
+            moved = open_.join(there, "to_version").filter(low < high).select(
+                "version",
                 (F.col("start") + low - F.col("to_start")).alias("start"),
                 (high - low).alias("n"),
-                F.col("next.origin_id").alias("origin_id"),
-                F.col("next.to_commit").alias("to_commit"),
-                F.col("next.to_path").alias("to_path"),
+                F.col("next.origin").alias("origin"),
+                F.col("next.to_version").alias("to_version"),
                 (F.col("next.to_start") + low - F.col("next.start")).alias("to_start"),
             )
-            pieces = materialize(done.unionByName(moved))
-            done = pieces.filter("origin_id is not null")
-        return pieces.select(*VERSION, "start", "n", "origin_id")
+            # Stretches that have reached their origin stay where they were written.
+            moved = materialize(moved)
+            pieces = done.unionByName(moved)
+            done = done.unionByName(moved.filter("origin is not null"))
+        return pieces.select("version", "start", "n", "origin")
+
+    def introduced_by(self, rows: DataFrame) -> DataFrame:
+        """Replace ``origin`` by the commit that set this version: origin_id."""
+        return rows.join(self.versions.select(F.col("version").alias("origin"), F.col("commit_id").alias("origin_id")), "origin").drop("origin")

@@ -25,14 +25,14 @@ def code_survival(spark: SparkSession, root: str) -> DataFrame:
     years = materialize(t.commits_by_id("committed_at").select("commit_id", F.year("committed_at").alias("year")))
 
     starts = heads.select("head_id", F.col("head_id").alias("commit_id")).distinct()
-    lines = CommitGraph(history.files.commits).first_parent_chains(starts, ["head_id"])
+    lines = CommitGraph(history.commits).first_parent_chains(starts, ["head_id"])
     snapshots = lines.join(years, "commit_id").groupBy("head_id", "year").agg(F.min_by("commit_id", "dist").alias("tree_commit_id"))
     snapshots = materialize(snapshots)
+    trees = materialize(snapshots.select("tree_commit_id").distinct().withColumn("tree", F.monotonically_increasing_id()))
 
     # Each file version is summed up by birth year once, however many snapshots hold it.
-    born = years.select(F.col("commit_id").alias("origin_id"), F.col("year").alias("birth_year"))
-    ages = history.origins.join(born, "origin_id").groupBy(F.col("commit_id").alias("set_by"), "path", "birth_year").agg(F.sum("n").alias("n"))
-    files = history.is_text(history.files.trees(snapshots.select(F.col("tree_commit_id").alias("commit_id"))))
-    alive = files.select("tree_commit_id", "set_by", "path").join(ages, ["set_by", "path"])
-    alive = alive.groupBy("tree_commit_id", "birth_year").agg(F.sum("n").alias("n_lines"))
-    return heads.join(snapshots, "head_id").join(alive, "tree_commit_id").select("repo_id", "year", "birth_year", "n_lines")
+    born = materialize(history.versions.join(years, "commit_id").select(F.col("version").alias("origin"), F.col("year").alias("birth_year")))
+    ages = history.origins.join(born, "origin").groupBy("version", "birth_year").agg(F.sum("n").alias("n"))
+    files = history.trees_of(trees.withColumnRenamed("tree_commit_id", "commit_id")).select("tree", "version")
+    alive = files.join(ages, "version").groupBy("tree", "birth_year").agg(F.sum("n").alias("n_lines"))
+    return heads.join(snapshots, "head_id").join(trees, "tree_commit_id").join(alive, "tree").select("repo_id", "year", "birth_year", "n_lines")
