@@ -30,10 +30,11 @@ def directory_states(files: CommitFiles) -> CommitFiles:
     parents = files.commits.select("commit_id", F.get("parent_ids", F.lit(0)).alias("parent_id"))
     touched = files.touches.select("commit_id", "path").distinct().withColumn("directory", _directory("path")).filter("directory is not null")
     touched = touched.join(parents, "commit_id")
-    new = files.states(touched.select("commit_id", "directory", "path")).withColumn("sign", F.lit(1))
-    old = files.states(touched, "parent_id").withColumn("sign", F.lit(-1)).drop("parent_id")
+    side = lambda at, sign: F.struct(F.col(at).alias("at"), F.lit(sign).alias("sign"))
+    sides = touched.select("commit_id", "directory", "path", F.explode(F.array(side("commit_id", 1), side("parent_id", -1))).alias("side"))
+    found = files.states(sides.select("commit_id", "directory", "path", "side.*"), "at")
     hashed = lambda seed: F.sum(F.xxhash64(F.lit(seed), "path", "blob_id", "mode").cast("decimal(38,0)") * F.col("sign"))
-    changes = new.unionByName(old).groupBy("commit_id", "directory").agg(hashed(1).alias("a"), hashed(2).alias("b"), F.sum("sign").alias("n"))
+    changes = found.groupBy("commit_id", "directory").agg(hashed(1).alias("a"), hashed(2).alias("b"), F.sum("sign").alias("n"))
     changes = materialize(changes.filter("a != 0 or b != 0 or n != 0").join(files.positions, "commit_id"))
 
     parts = ["a", "b", "n"]
