@@ -113,3 +113,11 @@ def test_a_long_history_takes_few_steps(spark, monkeypatch):
     got = forest_positions(spark.createDataFrame(rows, "commit_id string, parent_ids array<string>, committed_at long"))
     assert {(r.commit_id, r.root_id, r.depth, r.first, r.last) for r in got.collect()} == {(f"c{i}", "c0", i, i, 1999) for i in range(2000)}
     assert len(written) < 12
+
+
+def test_rows_that_share_a_commit_each_get_its_whole_tree(spark):
+    parents, touches = {"c0": [], "c1": ["c0"]}, {("c0", "a"): ("blob0", "100644"), ("c1", "b"): ("blob1", "100644")}
+    heads = spark.createDataFrame([("main", "c1"), ("tag", "c1"), ("old", "c0"), ("lost", "gone")], "ref string, commit_id string")
+    got = CommitFiles(*frames(spark, parents, touches)).trees_of(heads).collect()
+    both = [("a", "blob0"), ("b", "blob1")]
+    assert sorted((r.ref, r.path, r.blob_id) for r in got) == [*(("main", *f) for f in both), ("old", "a", "blob0"), *(("tag", *f) for f in both)]

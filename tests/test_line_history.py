@@ -10,6 +10,7 @@ import pytest
 from tests.replay import Replay
 from tests.test_line_matching import plain
 from treeline.functions.lines import first_longest_match
+from treeline.operators.line_history import LineHistory
 from treeline.plans.contents import blame_lines, bug_introducing_commits
 
 
@@ -77,3 +78,16 @@ def test_blame_follows_lines_through_all_parents(spark, folder):
                 want.add((repo["repo_id"], path, n + 1, line, origin(head, path, n)))
     got = [(x.repo_id, x.path, x.line_no, x.line, x.commit_id) for x in blame_lines(spark, r.root).collect()]
     assert want and len(got) == len(set(got)) and set(got) == want
+
+
+def test_stretches_go_by_numbers_of_versions(spark):
+    commits = spark.createDataFrame([("c0", []), ("c1", ["c0"])], "commit_id string, parent_ids array<string>")
+    changes = spark.createDataFrame(
+        [("c0", "f", None, "A", "old", "100644"), ("c1", "f", None, "M", "new", "100644")],
+        "commit_id string, path string, old_path string, change_type string, new_blob_id string, new_mode string",
+    )
+    texts = spark.createDataFrame([("old", "a\nb\n"), ("new", "a\nx\nb\n"), ("new", "a\nx\nb\n")], "blob_id string, content string")
+    history = LineHistory(commits, changes, texts)
+    assert {kind for _, kind in history.origins.dtypes} == {"bigint"}
+    rows = history.introduced_by(history.origins).join(history.versions, "version").collect()
+    assert sorted((r.commit_id, r.start, r.n, r.origin_id) for r in rows) == [("c0", 0, 2, "c0"), ("c1", 0, 1, "c0"), ("c1", 1, 1, "c1"), ("c1", 2, 1, "c0")]
