@@ -9,6 +9,7 @@ import pytest
 
 from tests.replay import Replay
 from tests.test_line_history import tracer
+from treeline.operators.graph import CommitGraph
 from treeline.plans.survival import code_survival
 
 
@@ -46,3 +47,11 @@ def test_code_survival(spark, folder):
     rows = code_survival(spark, r.root).collect()
     assert want and len(rows) == len(want)
     assert {(x.repo_id, x.year, x.birth_year): x.n_lines for x in rows} == want
+
+
+def test_years_are_found_without_walking_lines_of_history(spark, sf001, monkeypatch):
+    def walk(*_):
+        raise AssertionError("the steps of a walk grow with the length of a history")
+
+    monkeypatch.setattr(CommitGraph, "first_parent_chains", walk)
+    assert code_survival(spark, sf001).count() > 0
