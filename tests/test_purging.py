@@ -8,7 +8,7 @@ import re
 import pytest
 
 from tests.replay import Replay
-from treeline.plans.purging import purge_history
+from treeline.plans.purging import purge_history, without_copies
 from treeline.sources.store import read_latest
 
 
@@ -46,3 +46,8 @@ def test_purge_history(spark, folder, max_bytes, tmp_path):
     live = {k: new.get(h, h) for k, h in r.heads().items() if h != "0" * 40}
     heads = read_latest(spark, f"{tmp_path}/out/heads").collect()
     assert {(x.repo_id, x.ref_name): x.head_commit_id for x in heads} == live
+
+
+def test_only_repeated_rows_are_shuffled_whole(spark):
+    rows = spark.createDataFrame([(1, "a", "x"), (1, "a", "x"), (2, "a", "x"), (2, "b", "y")], "repo_id long, blob_id string, content string")
+    assert sorted(without_copies(rows, ["repo_id", "blob_id"]).collect()) == [(1, "a", "x"), (2, "a", "x"), (2, "b", "y")]

@@ -48,6 +48,12 @@ def new_commit_ids(commits: DataFrame, used: DataFrame, purpose: str) -> DataFra
         commits, attempt = taken, attempt + 1
 
 
+def without_copies(rows: DataFrame, key: list[str]) -> DataFrame:
+    """One row for each ``key``, which is never null. Only rows that have copies are shuffled, not all contents."""
+    repeated = materialize(rows.groupBy(*key).count().filter("count > 1").select(*key))
+    return rows.join(repeated, key, "left_anti").unionByName(rows.join(repeated, key, "left_semi").dropDuplicates(key))
+
+
 def purged_changes(files: CommitFiles, changes: DataFrame, oversized: DataFrame) -> DataFrame:
     """File changes that build the trees without ``oversized`` contents (blob_id).
 
@@ -58,6 +64,7 @@ def purged_changes(files: CommitFiles, changes: DataFrame, oversized: DataFrame)
     key = ["commit_id", "path"]
     # Most paths never held an oversized file, so their rows pass without a look at any tree.
     paths = files.touches.filter("is_set").filter(_is_file("mode")).join(oversized, "blob_id", "left_semi").select(F.col("path").alias("at")).distinct()
+    paths = materialize(paths)  # A table of known size: few paths go to the changes, not the changes to them.
     source = F.when(F.col("change_type") == "R", F.col("old_path"))
     places = F.array_compact(F.array(F.struct(F.lit(False).alias("is_source"), F.col("path").alias("at")), F.when(source.isNotNull(), F.struct(F.lit(True).alias("is_source"), source.alias("at")))))
     looked_at = changes.select(*key, F.explode(places).alias("place")).select(*key, "place.*")
@@ -146,10 +153,13 @@ def purge_history(spark: SparkSession, root: str, max_bytes: int = 1 << 20, out:
     def write(df: DataFrame, table: str) -> None:
         write_version(df.select(*SCHEMAS[table].fieldNames()), f"{folder}/{table}")
 
-    commits = t.distinct_commits().join(rewritten.select("commit_id", "new_commit_id", "new_parent_ids"), "commit_id")
+    # Copies are dropped where new ids are looked up, so that rows are dealt out only once for both.
+    new = rewritten.select("commit_id", "new_commit_id", "new_parent_ids")
+    commits = t.commits.join(new, "commit_id").dropDuplicates(["repo_id", "commit_id"])
     write(commits.withColumns({"commit_id": F.col("new_commit_id"), "parent_ids": F.col("new_parent_ids")}), "commits")
-    write(renamed(purged_changes(files, t.distinct_file_changes(), oversized), "commit_id"), "file_changes")
-    write(t.blobs.dropDuplicates(["repo_id", "blob_id"]).join(oversized, "blob_id", "left_anti"), "blobs")
+    changes = materialize(t.file_changes.join(new.drop("new_parent_ids"), "commit_id", "left").dropDuplicates(["commit_id", "path"]))
+    write(purged_changes(files, changes, oversized).withColumn("commit_id", F.coalesce("new_commit_id", "commit_id")), "file_changes")
+    write(without_copies(t.blobs.join(oversized, "blob_id", "left_anti"), ["repo_id", "blob_id"]), "blobs")
     write(renamed(t.merge_requests, *_REQUEST_COMMITS), "merge_requests")
     heads = live_refs(t.distinct_events()).select("repo_id", "ref_name", "head_commit_id")
     write_version(renamed(heads, "head_commit_id"), f"{folder}/heads")
