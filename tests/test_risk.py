@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
@@ -65,3 +66,8 @@ def test_model_ranks_held_out_commits(spark):
 def test_nothing_to_learn_from(spark):
     none = spark.createDataFrame([], ", ".join(f"{m} long" for m in MEASURES) + ", is_risky double")
     assert learn_risk(none) is None and with_risk(none, None).columns == [*none.columns, "risk"]
+
+
+def test_changes_are_not_joined_to_totals_of_their_files(spark, sf001):
+    plan = commit_measures(Tables(spark, sf001))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" in plan and not re.search(r"Join [^\n]*path#", plan)

@@ -45,18 +45,20 @@ def commit_measures(t: Tables) -> DataFrame:
         (parent_count() > 1).cast("int").alias("is_merge"),
         F.lit(1).alias("one"),
     )
-    commits = materialize(commits)
-    changes = t.distinct_file_changes("repo_id", "lines_added", "lines_deleted").join(commits.select("commit_id", "day", "is_fix", "one"), "commit_id")
-    changes = materialize(changes)
-    file = ["repo_id", "path"]
-    files = changes.join(_before(changes, file, {"earlier_changes": "one", "earlier_fixes": "is_fix"}), [*file, "day"])
+    commits = materialize(commits.withColumn("commit_no", F.monotonically_increasing_id()))
+    # Copies are dropped where commits are looked up, so that changes are dealt out only once for both.
+    changes = t.file_changes.select("commit_id", "repo_id", "path", "lines_added", "lines_deleted")
+    changes = changes.join(commits.select("commit_id", "commit_no", F.unix_date("day").alias("day"), "is_fix", "one"), "commit_id")
+    changes = changes.dropDuplicates(["commit_id", "path"]).drop("commit_id")
+    earlier = Window.partitionBy("repo_id", "path").orderBy("day").rangeBetween(Window.unboundedPreceding, -1)
+    files = changes.withColumns({name: F.coalesce(F.sum(c).over(earlier), F.lit(0)) for name, c in {"earlier_changes": "one", "earlier_fixes": "is_fix"}.items()})
     directory = F.when(F.instr("path", "/") > 0, F.regexp_replace("path", "/[^/]*$", "")).otherwise("")
     summed = ["lines_added", "lines_deleted", "earlier_changes", "earlier_fixes"]
-    files = files.groupBy("commit_id").agg(
+    files = files.groupBy("commit_no").agg(
         F.count(F.lit(1)).alias("n_files"), F.countDistinct(directory).alias("n_directories"), *(F.sum(c).alias(c) for c in summed)
     )
     authors = _before(commits, ["author"], {"earlier_commits": "one"})
-    measured = commits.join(authors, ["author", "day"]).join(files, "commit_id", "left")
+    measured = commits.join(authors, ["author", "day"]).join(files, "commit_no", "left")
     return measured.select("commit_id", "committed_at", *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in MEASURES))
 
 
