@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from treeline.llm.steps import StepTables
 
-#: Words whose ids a Python worker remembers before it starts afresh.
-WORD_MEMORY = 1_500_000
+#: Words whose ids a Python worker remembers before it starts afresh. Each takes some 250 bytes, and every core of an executor has a worker.
+WORD_MEMORY = 500_000
 
 #: A place where a byte-level pre-tokenizer always cuts: one space between two other characters.
 _CUT = re.compile(r"(?<=\S) (?=\S)")
